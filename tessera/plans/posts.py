@@ -16,6 +16,7 @@ from tessera.operators import posts as O
 from tessera.operators.text import group_medians
 from tessera.sources.posts import parse_posts
 from tessera.sources.tables import read_table
+from tessera.sources.vectors import split_word_vectors
 
 VALID_COLUMNS = ["feed_offset", "post_id", "created_at", "lon", "lat", "text"]
 
@@ -241,3 +242,15 @@ SELECT cluster, rank, term, n FROM (
   FROM ({CLUSTER_TOKEN_COUNTS_SQL}))
 WHERE rank <= 5
 """
+
+
+def word_vector_load(spark: SparkSession, folder: str, width: int = O.VECTOR_WIDTH) -> DataFrame:
+    """Pretrained word vectors with exactly ``width`` finite elements."""
+    good, _ = split_word_vectors(read_table(spark, folder, "word_vectors"), width)
+    return good
+
+
+WORD_VECTOR_LOAD_SQL = """
+SELECT word, vector FROM word_vectors
+WHERE len(vector) = 50 AND len(list_filter(vector, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+"""

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "members", "friend_lists", "businesses", "reviewers", "reviews", "movies", "ratings", "posts",
-    "word_vectors", "valence_terms", "topic_rules",
+    "word_vectors", "valence_terms", "topic_rules", "embeddings",
 ]
 
 

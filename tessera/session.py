@@ -7,6 +7,7 @@ Small reference tables are broadcast only after their size has been checked.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,17 @@ def build_session(app_name: str = "tessera", master: str | None = None, conf: di
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a machine-local folder would not survive the loss
-    of an executor on a cluster.
+    On a cluster it raises when the setting is missing: a machine-local folder
+    would not survive the loss of an executor. A local-mode session without
+    the setting gets a fresh folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        base = tempfile.mkdtemp(prefix="tessera-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return base.rstrip("/")

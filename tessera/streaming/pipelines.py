@@ -119,10 +119,10 @@ def sentiment_stream(feed: DataFrame, lexicon: DataFrame, rules: list[tuple[str,
 def read_bulk_documents(spark: SparkSession, bulk_root: str) -> DataFrame:
     """``(doc_id, document)`` from bulk request files: each action line is
     followed by its document; a later batch's document replaces an earlier one."""
-    files = spark.read.option("wholetext", True).text(bulk_root)
+    files = spark.read.text(bulk_root, wholetext=True)
     lines = F.filter(F.split("value", "\n"), lambda l: l != "")
-    pairs = F.transform(F.sequence(F.lit(0), F.size(lines) / 2 - 1),
-                        lambda i: F.struct(lines[(i * 2).cast("int")].alias("action"), lines[(i * 2 + 1).cast("int")].alias("document")))
+    pairs = F.transform(F.sequence(F.lit(0), F.floor(F.size(lines) / 2).cast("int") - 1),
+                        lambda i: F.struct(lines[i * 2].alias("action"), lines[i * 2 + 1].alias("document")))
     docs = files.where(F.size(lines) > 0).select("batch_id", F.explode(pairs).alias("p")).select(
         "batch_id",
         F.from_json("p.action", "index struct<_index string, _id string>")["index"]["_id"].alias("doc_id"),

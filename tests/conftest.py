@@ -6,12 +6,16 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -35,6 +39,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def tables_root() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -57,19 +57,24 @@ def pairs_above_average(spark: SparkSession, folder: str) -> DataFrame:
     return G.pairs_above_average(_edges(spark, folder))
 
 
+def _targets(spark: SparkSession, folder: str, targets):
+    """The chosen target ids, or by default every line owner."""
+    return targets if targets is not None else read_table(spark, folder, "friend_lists").select("user_id")
+
+
 def friend_recommendations(spark: SparkSession, folder: str, targets=None, k: int = 10) -> DataFrame:
     """Up to k people each target may know, excluding ids the target lists."""
-    return G.recommend_friends(_edges(spark, folder), targets, k, exclude="out")
+    return G.recommend_friends(_edges(spark, folder), _targets(spark, folder, targets), k, exclude="out")
 
 
 def friend_recommendations_incoming(spark: SparkSession, folder: str, targets=None, k: int = 10) -> DataFrame:
     """Ranked suggestions excluding candidates who list the target."""
-    return G.recommend_friends(_edges(spark, folder), targets, k, exclude="in")
+    return G.recommend_friends(_edges(spark, folder), _targets(spark, folder, targets), k, exclude="in")
 
 
 def friend_candidates(spark: SparkSession, folder: str, targets=None) -> DataFrame:
     """Every suggestion with its score, unranked and unlimited."""
-    return G.friend_candidates(_edges(spark, folder), targets, exclude="out")
+    return G.friend_candidates(_edges(spark, folder), _targets(spark, folder, targets), exclude="out")
 
 
 def reciprocal_friendships(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,8 +179,9 @@ def write_friend_recommendations(
     spark: SparkSession, friend_lists_path: str, output_path: str, targets=None, k: int = 10
 ) -> DataFrame:
     """Job: one ``id<TAB>c1,c2,...`` line per target, candidates in rank order."""
-    edges = G.to_edges(spark.read.schema("user_id bigint, friends string").parquet(friend_lists_path))
-    lines = G.recommendation_lines(G.recommend_friends(edges, targets, k))
+    lists = spark.read.schema("user_id bigint, friends string").parquet(friend_lists_path)
+    chosen = targets if targets is not None else lists.select("user_id")
+    lines = G.recommendation_lines(G.recommend_friends(G.to_edges(lists), chosen, k))
     write_lines(lines, output_path, key_value_line(F.col("user_id"), F.array_join("candidates", ",")))
     return lines
 
@@ -261,6 +267,7 @@ WITH edges AS ({edges}),
 scores AS (
   SELECT m.friend_id AS user_id, t.friend_id AS candidate_id, count(*) AS score
   FROM edges m JOIN edges t ON m.user_id = t.user_id AND m.friend_id <> t.friend_id
+  WHERE m.friend_id IN (SELECT user_id FROM friend_lists)
   GROUP BY 1, 2
 )
 SELECT s.* FROM scores s

@@ -34,19 +34,43 @@ def ngrams(words: Column, n: int) -> Column:
     return F.when(F.size(words) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
-def score_inline(text: Column, terms: dict[str, float]) -> Column:
-    """Score with a literal lexicon map; 0.0 for a null text."""
-    words = ascii_words(text)
+def score_words(words: Column, terms: dict[str, float]) -> Column:
+    """Score a lowercased word array with a literal lexicon; no terms give 0.0.
+
+    Single-word terms are looked up once per word in a literal map. A term of
+    n > 1 words is matched by comparing the n words at each position with its
+    words, so no n-gram strings are built.
+    """
     if not terms:
         return F.lit(0.0)
-    lookup = F.create_map(*[x for t, v in sorted(terms.items()) for x in (F.lit(t), F.lit(float(v)))])
+    single = {t: v for t, v in terms.items() if " " not in t}
     total = F.lit(0.0)
-    for n in sorted({len(t.split(" ")) for t in terms}):
-        total = total + F.aggregate(ngrams(words, n), F.lit(0.0),
-                                    lambda acc, g: acc + F.coalesce(F.element_at(lookup, g), F.lit(0.0)))
+    if single:
+        lookup = F.create_map(*[x for t, v in sorted(single.items()) for x in (F.lit(t), F.lit(float(v)))])
+        total = F.aggregate(words, F.lit(0.0), lambda acc, w: acc + F.coalesce(F.element_at(lookup, w), F.lit(0.0)))
+    for term, value in sorted(terms.items()):
+        parts = term.split(" ")
+        if len(parts) < 2:
+            continue
+        n = len(parts)
+
+        def at(i, parts=parts):
+            hit = F.lit(True)
+            for j, p in enumerate(parts):
+                hit = hit & (F.get(words, i + (j - 1)) == F.lit(p))
+            return hit
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1)))
+        hits = F.size(F.filter(starts, lambda i: F.coalesce(at(i), F.lit(False))))
+        total = total + F.when(F.size(words) >= n, hits * F.lit(float(value))).otherwise(F.lit(0.0))
     return total
 
 
+def score_inline(text: Column, terms: dict[str, float]) -> Column:
+    """Score a text with a literal lexicon map; 0.0 for a null text."""
+    return score_words(ascii_words(text), terms)
+
+
 def label(score: Column) -> Column:
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
 

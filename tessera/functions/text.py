@@ -67,7 +67,8 @@ def words(text: Column) -> Column:
 
 def ascii_words(text: Column) -> Column:
     """Maximal runs of ASCII letters, lowercased."""
-    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("[A-Za-z]+"), 0), F.lower)
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("[A-Za-z]+"), 0)
+    return F.when(F.size(found) > 0, F.split(F.lower(F.array_join(found, " ")), " ")).otherwise(found)
 
 
 def strip_non_ascii(text: Column) -> Column:

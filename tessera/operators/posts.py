@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import sentiment as S
 from tessera.functions.geo import post_lon_lat
-from tessera.functions.text import ENGLISH_STOP_WORDS, post_tokens, words
+from tessera.functions.text import ENGLISH_STOP_WORDS, ascii_words, post_tokens, words
 from tessera.functions.topics import DEFAULT_TAG, tag_expr
 from tessera.operators.graph import rank_within
 from tessera.session import bounded_broadcast, collect_bounded
@@ -62,8 +62,9 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "feed_offset",
     lex = S.normalized_lexicon(lexicon)
     rows = lex.limit(S.MAX_INLINE_TERMS + 1).collect()
     if len(rows) <= S.MAX_INLINE_TERMS:
-        score = S.score_inline(F.col(text_col), {r["term"]: r["valence"] for r in rows})
-        scored = df.withColumn("score", score)
+        words = df.withColumn("_words", ascii_words(F.col(text_col)))
+        score = S.score_words(F.col("_words"), {r["term"]: r["valence"] for r in rows})
+        scored = words.withColumn("score", score).drop("_words")
     else:
         max_words = lex.agg(F.max("n_words")).first()[0]
         scored = df.join(S.score_by_join(df, key, text_col, lex, max_words), key)

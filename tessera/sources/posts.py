@@ -37,14 +37,6 @@ MESSAGE_SCHEMA = T.StructType([
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per feed offset with its earliest ``received_at``."""
-    return feed.groupBy("feed_offset").agg(
-        F.min("received_at").alias("received_at"),
-        F.min_by("payload", "received_at").alias("payload"),
-    )
-
-
 def decode(payload: Column) -> Column:
     """The message struct; ``_corrupt`` is set when the payload is not a JSON object."""
     return F.from_json(payload, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
@@ -59,10 +51,23 @@ def created_time(created_at: Column) -> Column:
     return F.try_to_timestamp(F.substring(created_at, 5, 64), F.lit(CREATED_AT_FORMAT))
 
 
-def decoded_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+def decoded_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with ``m`` (the message) and ``ok`` (payload is one JSON object)."""
-    rows = first_deliveries(feed) if dedupe else feed
-    return rows.withColumn("m", decode(F.col("payload"))).withColumn("ok", is_object(F.col("m")))
+    return feed.withColumn("m", decode(F.col("payload"))).withColumn("ok", is_object(F.col("m")))
+
+
+def once_per_offset(rows: DataFrame) -> DataFrame:
+    """One row per feed offset, with its earliest ``received_at``.
+
+    Replays of an offset carry the same payload, so every other column is
+    equal among them and any copy's value is taken. The grouping is a plain
+    aggregate: partial aggregation drops replays before the shuffle, and
+    columns a query never reads are pruned from it.
+    """
+    others = [c for c in rows.columns if c not in ("feed_offset", "received_at")]
+    return rows.groupBy("feed_offset").agg(
+        F.min("received_at").alias("received_at"), *[F.first(c).alias(c) for c in others]
+    ).select(*rows.columns)
 
 
 def split_feed(feed: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -72,8 +77,12 @@ def split_feed(feed: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFra
     author_id, point, ring`` -- ``point`` is the exact ``[lon, lat]`` list,
     ``ring`` the first ring of the place box. Delete notices parse, with
     these fields null. Quarantine keeps ``feed_offset, received_at, payload``.
+
+    Payloads are parsed where they are read, and replays are removed from
+    the typed columns afterwards, so the raw text is never shuffled for posts
+    that parse.
     """
-    rows = decoded_feed(feed, dedupe)
+    rows = decoded_feed(feed)
     m = F.col("m")
     posts = rows.where("ok").select(
         "feed_offset", "received_at",
@@ -88,6 +97,8 @@ def split_feed(feed: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFra
         m["place"]["bounding_box"]["coordinates"].isNotNull().alias("has_box"),
     )
     quarantined = rows.where(~F.col("ok")).select("feed_offset", "received_at", "payload")
+    if dedupe:
+        posts, quarantined = once_per_offset(posts), once_per_offset(quarantined)
     return posts, quarantined
 
 

@@ -7,8 +7,9 @@ key; no friend list is ever materialised in one task beyond its own line.
 
 Pair-producing operators (mutual friends, candidates, two-hop paths) emit about
 the sum of squared degrees in rows -- that is the size of their answer. They
-join on the shared id so a hot id is split by adaptive skew-join handling, and
-they count with partial (map-side) aggregation instead of building arrays.
+join on the shared id through :func:`hot_key_join`, which spreads an id listed
+by very many users over a grid of tasks, and they count with partial
+(map-side) aggregation instead of building arrays.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.friends import friend_ids, friend_set, rejected_tokens
+from tessera.operators.relational import HOT_KEY_ROWS, hot_key_join
 
 
 def parse_friend_lists(friend_lists: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def to_edges(friend_lists: DataFrame, users: Iterable[int] | DataFrame | None =
     )
 
 
-def mutual_friend_triples(edges: DataFrame, friend_cols: DataFrame | None = None) -> DataFrame:
+def mutual_friend_triples(edges: DataFrame, friend_cols: DataFrame | None = None,
+                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(user_a, user_b, friend_id)`` for every pair of owners listing the same friend.
 
     ``friend_cols`` optionally attaches per-friend attributes (keyed by
@@ -72,10 +75,11 @@ def mutual_friend_triples(edges: DataFrame, friend_cols: DataFrame | None = None
     if friend_cols is not None:
         attrs = friend_cols.withColumnRenamed("user_id", "friend_id")
         left = left.join(attrs, "friend_id", "left")
-    return left.join(right, "friend_id").where(F.col("user_a") < F.col("user_b"))
+    pairs = hot_key_join(left, right, "friend_id", "user_a", "user_b", hot_rows)
+    return pairs.where(F.col("user_a") < F.col("user_b"))
 
 
-def mutual_friend_lists(edges: DataFrame) -> DataFrame:
+def mutual_friend_lists(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(user_a, user_b, mutual)``: shared friends of each pair of owners, ascending.
 
     The two users need not be friends of each other. Each (pair, friend) row is
@@ -83,15 +87,15 @@ def mutual_friend_lists(edges: DataFrame) -> DataFrame:
     the smaller of the two degrees.
     """
     return (
-        mutual_friend_triples(edges)
+        mutual_friend_triples(edges, hot_rows=hot_rows)
         .groupBy("user_a", "user_b")
         .agg(F.sort_array(F.collect_list("friend_id")).alias("mutual"))
     )
 
 
-def mutual_friend_counts(edges: DataFrame) -> DataFrame:
+def mutual_friend_counts(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(user_a, user_b, n_mutual)``, counted with map-side partial aggregation."""
-    return mutual_friend_triples(edges).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_mutual"))
+    return mutual_friend_triples(edges, hot_rows=hot_rows).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_mutual"))
 
 
 def top_mutual_pairs(edges: DataFrame, k: int = 400) -> DataFrame:
@@ -119,7 +123,7 @@ def pairs_above_average(edges: DataFrame) -> DataFrame:
     return lists.where(F.col("n_mutual") > mean).select("user_a", "user_b", "mutual", "n_mutual")
 
 
-def friend_candidates(edges: DataFrame, targets=None, exclude: str = "out") -> DataFrame:
+def friend_candidates(edges: DataFrame, targets=None, exclude: str = "out", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(user_id, candidate_id, score)``: people co-listed with a target.
 
     ``score`` is the number of lines whose friends hold both the target and the
@@ -133,7 +137,7 @@ def friend_candidates(edges: DataFrame, targets=None, exclude: str = "out") -> D
     mine = _restrict(edges.select(F.col("user_id").alias("owner"), F.col("friend_id").alias("user_id")), "user_id", targets)
     theirs = edges.select(F.col("user_id").alias("owner"), F.col("friend_id").alias("candidate_id"))
     scores = (
-        mine.join(theirs, "owner")
+        hot_key_join(mine, theirs, "owner", "user_id", "candidate_id", hot_rows)
         .where(F.col("user_id") != F.col("candidate_id"))
         .groupBy("user_id", "candidate_id")
         .agg(F.count(F.lit(1)).alias("score"))
@@ -155,12 +159,13 @@ def rank_within(df: DataFrame, key: str, order: list[Column], k: int, rank_col:
     return ranked.where(F.col(rank_col) <= k) if k >= 1 else ranked
 
 
-def recommend_friends(edges: DataFrame, targets=None, k: int = 10, exclude: str = "out") -> DataFrame:
+def recommend_friends(edges: DataFrame, targets=None, k: int = 10, exclude: str = "out",
+                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(user_id, rank, candidate_id, score)``: the k best candidates per target.
 
     Best means highest score, then smallest candidate id.
     """
-    cands = friend_candidates(edges, targets, exclude)
+    cands = friend_candidates(edges, targets, exclude, hot_rows)
     ranked = rank_within(cands, "user_id", [F.desc("score"), F.asc("candidate_id")], k)
     return ranked.select("user_id", "rank", "candidate_id", "score")
 
@@ -180,11 +185,11 @@ def reciprocal_edges(edges: DataFrame) -> DataFrame:
     return edges.join(reverse, ["user_id", "friend_id"], "left_semi")
 
 
-def two_hop_paths(edges: DataFrame) -> DataFrame:
+def two_hop_paths(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(src, via, dst)`` for every pair of edges src -> via -> dst (src may equal dst)."""
     first = edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("via"))
     second = edges.select(F.col("user_id").alias("via"), F.col("friend_id").alias("dst"))
-    return first.join(second, "via").select("src", "via", "dst")
+    return hot_key_join(first, second, "via", "src", "dst", hot_rows).select("src", "via", "dst")
 
 
 def common_friends(edges: DataFrame, a: int, b: int) -> DataFrame:

@@ -7,10 +7,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import bounded_broadcast, cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
+# A join key with more rows than this on the right side is split over a grid of tasks.
+HOT_KEY_ROWS = 20_000
+# Hot keys are looked up from a broadcast table of at most this many rows.
+MAX_HOT_KEYS = 1_000_000
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Gap-free 1-based position of every row under a total ``order``.
@@ -36,6 +41,35 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("int")).drop("_mid", "_pid", "_offset")
 
 
+def hot_key_join(left: DataFrame, right: DataFrame, key: str, left_spread: str, right_spread: str,
+                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Inner equi-join on ``key`` that splits keys with many rows over many tasks.
+
+    A key with ``c > hot_rows`` rows on the right side gets ``n = ceil(c /
+    hot_rows)`` salts. Each left row of that key picks one left salt from a
+    hash of ``left_spread`` and is copied to every right salt; each right row
+    picks a right salt from ``right_spread`` and is copied to every left salt.
+    Every left/right pair of the key then meets in exactly one of the ``n * n``
+    cells, and the cells hash to different tasks, so no single task produces
+    the whole quadratic output of a hot key. Other keys join with salt 0.
+
+    The hot-key table is bounded by ``rows / hot_rows`` and is broadcast only
+    within ``MAX_HOT_KEYS`` rows.
+    """
+    counts = right.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    hot = counts.where(F.col("_c") > hot_rows).select(key, F.ceil(F.col("_c") / hot_rows).cast("int").alias("_n"))
+    hot = bounded_broadcast(hot, MAX_HOT_KEYS)
+    n = F.coalesce(F.col("_n"), F.lit(1))
+    every = F.explode(F.sequence(F.lit(0), n - 1))
+    lhs = (left.join(hot, key, "left")
+           .withColumn("_sl", F.pmod(F.xxhash64(left_spread), n).cast("int"))
+           .withColumn("_sr", every).drop("_n"))
+    rhs = (right.join(hot, key, "left")
+           .withColumn("_sr", F.pmod(F.xxhash64(right_spread), n).cast("int"))
+           .withColumn("_sl", every).drop("_n"))
+    return lhs.join(rhs, [key, "_sl", "_sr"]).drop("_sl", "_sr")
+
+
 def pairs_over_threshold(
     facts: DataFrame, left_weights: DataFrame, right_weights: DataFrame,
     left_key: str, right_key: str, value: str,

@@ -202,3 +202,18 @@ def test_mutual_lists_agree_with_common_friends(spark, adj, a, b):
         assert pairs.get((min(a, b), max(a, b)), []) == common
     clean = {u: set(fr) - {u} for u, fr in adj.items()}
     assert pairs == brute_mutual(clean)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 2])
+def test_hot_key_split_changes_nothing(spark, hot_rows):
+    # With a tiny threshold every shared id is split over a grid of tasks.
+    data = EIGHT + [(9, "1,2,3,4,5,6"), (10, "1,2,3,4,5,6,9")]
+    edges = G.to_edges(lists(spark, data))
+    plain = sorted(map(tuple, G.mutual_friend_lists(edges).collect()))
+    split = sorted(map(tuple, G.mutual_friend_lists(edges, hot_rows=hot_rows).collect()))
+    assert split == plain
+    targets = [u for u, _ in data]
+    assert sorted(map(tuple, G.friend_candidates(edges, targets, hot_rows=hot_rows).collect())) == \
+        sorted(map(tuple, G.friend_candidates(edges, targets).collect()))
+    assert sorted(map(tuple, G.two_hop_paths(edges, hot_rows=hot_rows).collect())) == \
+        sorted(map(tuple, G.two_hop_paths(edges).collect()))

@@ -44,9 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base and spark.sparkContext.master.startswith("local"):
-        # A single-machine session: its own disk is the shared folder.
-        base = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        # A single-machine session: its own disk is the shared folder. The
+        # setting itself is fixed once the session runs, so the folder is
+        # given to the SparkContext, where later calls find it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return base.rstrip("/")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.friends import friend_ids, friend_set, rejected_tokens
 from tessera.operators.relational import HOT_KEY_ROWS, hot_key_join
+from tessera.session import cut_lineage
 
 
 def parse_friend_lists(friend_lists: DataFrame) -> DataFrame:
@@ -115,10 +116,12 @@ def top_mutual_pairs(edges: DataFrame, k: int = 400) -> DataFrame:
 def pairs_above_average(edges: DataFrame) -> DataFrame:
     """Pairs whose mutual count is strictly above the mean over pairs that have any.
 
-    The mean is a one-row scalar subquery evaluated once, not a collect on the
-    driver and not a join.
+    The pair lists are written once to the shared checkpoint folder, so the
+    self-join runs a single time: the mean is a one-row scalar subquery over
+    the written table (not a collect on the driver, not a join), and the
+    filter reads the same table again.
     """
-    lists = mutual_friend_lists(edges).withColumn("n_mutual", F.size("mutual").cast("bigint"))
+    lists = cut_lineage(mutual_friend_lists(edges).withColumn("n_mutual", F.size("mutual").cast("bigint")))
     mean = lists.select(F.avg("n_mutual")).scalar()
     return lists.where(F.col("n_mutual") > mean).select("user_a", "user_b", "mutual", "n_mutual")
 

@@ -113,3 +113,68 @@ def test_word_vectors_quarantine_wrong_width(spark):
     assert sorted(r.word for r in good.collect()) == ["A", "a"]
     assert {r.word: r.length for r in bad.collect()} == {"b": 1, "c": 2}
     assert good.select(F.size("vector")).distinct().collect()[0][0] == 2
+
+
+def test_adjacency_lines_parse_and_reject(spark):
+    from tessera.sources.graph_files import parse_adjacency_lines
+
+    lines = spark.createDataFrame(
+        [("1\t2,3,4",), ("7",), ("3\t",), ("4\t1, 2,x9,",), ("abc\t1,2",), ("",), (" 5\t1",)], "value string")
+    rows, rejected = parse_adjacency_lines(lines)
+    assert sorted(map(tuple, rows.collect())) == [(1, "2,3,4"), (3, ""), (4, "1, 2,x9,"), (7, "")]
+    assert sorted(r.value for r in rejected.collect()) == ["", " 5\t1", "abc\t1,2"]
+    edges = G.to_edges(rows)
+    assert sorted(map(tuple, edges.collect())) == [(1, 2), (1, 3), (1, 4), (4, 1), (4, 2)]
+
+
+def test_adjacency_file_round_trip_gives_the_same_graph(spark, odd, tmp_path):
+    from tessera.sources.graph_files import adjacency_line, read_adjacency
+    from tessera.sources.tables import read_table
+    from tessera.sources.text_io import write_lines
+
+    table = read_table(spark, odd, "friend_lists")
+    out = str(tmp_path / "adjacency")
+    write_lines(table, out, adjacency_line(F.col("user_id"), F.col("friends")))
+    rows, rejected = read_adjacency(spark, out)
+    assert rejected.count() == 0
+    want = table.select("user_id", F.coalesce("friends", F.lit("")).alias("friends"))
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, want.collect()))
+    from_text = G.mutual_friend_counts(G.to_edges(rows))
+    from_table = G.mutual_friend_counts(G.to_edges(table))
+    assert from_text.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_text).count() == 0
+
+
+def test_profile_records_parse_and_reject(spark):
+    from tessera.sources.graph_files import parse_profile_lines
+
+    # Made-up profile records for the test.
+    lines = spark.createDataFrame([
+        ("1,Ann,Lee,1 Main St,Dallas,TX,75001,US,alee,1/2/1990",),
+        ("2,Bo,,,Austin,tx,,US,bo,",),
+        ("3,Too,Few,fields",),
+        ("x,Bad,Id,a,b,c,d,e,f,g",),
+        ("4,Comma,In,12 Elm St, Apt 3,Waco,TX,76701,US,ci,3/4/1980",),
+    ], "value string")
+    rows, rejected = parse_profile_lines(lines)
+    got = {r.user_id: r for r in rows.collect()}
+    assert set(got) == {1, 2}
+    assert got[1].address == "1 Main St" and got[1].state == "TX" and got[1].dob == "1/2/1990"
+    assert got[2].last_name is None and got[2].state == "tx" and got[2].dob is None
+    assert rejected.count() == 3
+
+
+def test_profile_file_round_trip(spark, odd, tmp_path):
+    from tessera.sources.graph_files import PROFILE_COLUMNS, profile_line, read_profiles
+    from tessera.sources.tables import read_table
+    from tessera.sources.text_io import write_lines
+
+    members = read_table(spark, odd, "members")
+    out = str(tmp_path / "profiles")
+    write_lines(members, out, profile_line(members))
+    rows, rejected = read_profiles(spark, out)
+    has_comma = F.exists(F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PROFILE_COLUMNS]),
+                         lambda v: v.contains(",") | v.contains("\n") | v.contains("\r"))
+    fits = members.where(~has_comma).select(
+        "user_id", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in PROFILE_COLUMNS[1:]])
+    assert rows.exceptAll(fits).count() == 0 and fits.exceptAll(rows).count() == 0
+    assert rejected.count() == members.where(has_comma).count()

@@ -182,6 +182,21 @@ def recommendation_lines(recs: DataFrame) -> DataFrame:
     return recs.groupBy("user_id").agg(F.transform(ordered, lambda s: s["candidate_id"]).alias("candidates"))
 
 
+def recommendation_lists(edges: DataFrame, recs: DataFrame, targets=None) -> DataFrame:
+    """``(user_id, candidates)``: the list form of :func:`recommend_friends`.
+
+    One row per target that lists at least one friend or has a candidate,
+    candidate ids in rank order; a target with friends but no candidate gets
+    ``[]`` rather than no row. Targets that neither list anyone nor are
+    co-listed with anyone have nothing to report and get no row.
+    """
+    owners = _restrict(edges.select("user_id"), "user_id", targets).distinct()
+    lines = recommendation_lines(recs)
+    keys = owners.unionByName(lines.select("user_id")).distinct()
+    empty = F.array().cast("array<bigint>")
+    return keys.join(lines, "user_id", "left").select("user_id", F.coalesce("candidates", empty).alias("candidates"))
+
+
 def reciprocal_edges(edges: DataFrame) -> DataFrame:
     """Edges whose reverse is also listed (a semi-join on swapped keys)."""
     reverse = edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))

@@ -72,6 +72,13 @@ def friend_recommendations_incoming(spark: SparkSession, folder: str, targets=No
     return G.recommend_friends(_edges(spark, folder), _targets(spark, folder, targets), k, exclude="in")
 
 
+def friend_recommendation_lines(spark: SparkSession, folder: str, targets=None, k: int = 10) -> DataFrame:
+    """Each target's suggested ids in rank order, ``[]`` for a target with friends but none."""
+    edges = _edges(spark, folder)
+    chosen = _targets(spark, folder, targets)
+    return G.recommendation_lists(edges, G.recommend_friends(edges, chosen, k, exclude="out"), chosen)
+
+
 def friend_candidates(spark: SparkSession, folder: str, targets=None) -> DataFrame:
     """Every suggestion with its score, unranked and unlimited."""
     return G.friend_candidates(_edges(spark, folder), _targets(spark, folder, targets), exclude="out")
@@ -178,10 +185,14 @@ def write_mutual_friend_states(spark: SparkSession, pair_list_path: str, members
 def write_friend_recommendations(
     spark: SparkSession, friend_lists_path: str, output_path: str, targets=None, k: int = 10
 ) -> DataFrame:
-    """Job: one ``id<TAB>c1,c2,...`` line per target, candidates in rank order."""
+    """Job: one ``id<TAB>c1,c2,...`` line per target, candidates in rank order.
+
+    A target with friends but no candidate is written with an empty list.
+    """
     lists = spark.read.schema("user_id bigint, friends string").parquet(friend_lists_path)
     chosen = targets if targets is not None else lists.select("user_id")
-    lines = G.recommendation_lines(G.recommend_friends(G.to_edges(lists), chosen, k))
+    edges = G.to_edges(lists)
+    lines = G.recommendation_lists(edges, G.recommend_friends(edges, chosen, k), chosen)
     write_lines(lines, output_path, key_value_line(F.col("user_id"), F.array_join("candidates", ",")))
     return lines
 
@@ -291,6 +302,15 @@ FRIEND_RECOMMENDATIONS_SQL = _ranked_sql(FRIEND_CANDIDATES_SQL, 10)
 FRIEND_RECOMMENDATIONS_INCOMING_SQL = _ranked_sql(
     _CANDIDATES_SQL.format(edges=EDGES_SQL, excl="e.user_id = s.candidate_id AND e.friend_id = s.user_id"), 10)
 
+FRIEND_RECOMMENDATION_LINES_SQL = f"""
+WITH edges AS ({EDGES_SQL}), recs AS ({FRIEND_RECOMMENDATIONS_SQL}),
+keys AS (SELECT user_id FROM edges UNION SELECT user_id FROM recs)
+SELECT k.user_id,
+       coalesce((SELECT list(r.candidate_id ORDER BY r.rank) FROM recs r WHERE r.user_id = k.user_id),
+                CAST([] AS BIGINT[])) AS candidates
+FROM keys k
+"""
+
 RECIPROCAL_FRIENDSHIPS_SQL = f"""
 WITH edges AS ({EDGES_SQL})
 SELECT e.user_id, e.friend_id FROM edges e

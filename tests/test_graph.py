@@ -217,3 +217,15 @@ def test_hot_key_split_changes_nothing(spark, hot_rows):
         sorted(map(tuple, G.friend_candidates(edges, targets).collect()))
     assert sorted(map(tuple, G.two_hop_paths(edges, hot_rows=hot_rows).collect())) == \
         sorted(map(tuple, G.two_hop_paths(edges).collect()))
+
+
+def test_recommendation_lists_keep_targets_without_candidates(spark):
+    # 1 and 2 list each other only: friends, but nobody to suggest. 3 has no
+    # line of its own yet is co-listed with 5 by 4. 6 lists nobody.
+    lists = spark.createDataFrame(
+        [(1, "2"), (2, "1"), (4, "3,5"), (5, "4"), (6, "")], "user_id bigint, friends string")
+    edges = G.to_edges(lists)
+    targets = spark.createDataFrame([(1,), (3,), (6,)], "user_id bigint")
+    recs = G.recommend_friends(edges, targets, 10)
+    got = {r.user_id: r.candidates for r in G.recommendation_lists(edges, recs, targets).collect()}
+    assert got == {1: [], 3: [5]}

@@ -135,3 +135,20 @@ def test_genre_permutations_whole_names(spark):
 def test_stop_word_parameter(spark):
     df = spark.createDataFrame([("Über alles and the 42 a",)], "t string")
     assert df.select(tfidf_tokens(F.col("t"), ["and"]).alias("x")).first().x == ["über", "alles", "the", "42"]
+
+
+def test_cluster_label_points_are_medians_of_the_map(spark, tables_root):
+    folder = os.path.join(tables_root, "sf0.001")
+    placed = corpus.overview_cluster_map(spark, folder).collect()
+    labels = {r.cluster: r for r in X.group_medians(spark.createDataFrame(placed), "cluster", ["x", "y"]).collect()}
+    assert set(labels) == {r.cluster for r in placed}
+    for c, row in labels.items():
+        pts = [r for r in placed if r.cluster == c]
+        assert row.n == len(pts)
+        for col in ("x", "y"):
+            vals = sorted(getattr(r, col) for r in pts)
+            lo = vals[max(math.ceil(0.49 * len(vals)) - 1, 0)]
+            hi = vals[max(math.ceil(0.51 * len(vals)) - 1, 0)]
+            assert lo - 1e-12 <= getattr(row, col) <= hi + 1e-12
+    out = corpus.overview_cluster_labels(spark, folder)
+    assert out.columns == ["cluster", "n", "x", "y"] and out.count() == len(labels)

@@ -3,15 +3,16 @@
 Each micro-batch writes its rows to ``<root>/batch_id=<N>``, replacing that
 folder, so a batch replayed after a failure rewrites the same result instead
 of adding a second copy. Rows whose key an earlier batch already wrote are
-dropped with an anti-join on the key (restricted to the batch's key range, so
-files sorted by key are pruned by their min/max statistics); no unbounded
-streaming state is kept.
+dropped with an anti-join on the key (restricted to the key blocks the batch
+touches, so files sorted by key are pruned by their min/max statistics); no
+unbounded streaming state is kept.
 """
 
 from __future__ import annotations
 
 import json
 import urllib.request
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,15 +40,53 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None) -> D
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
+# Integer keys are grouped in blocks of 2**BLOCK_BITS consecutive values when
+# earlier batches are searched; at most MAX_KEY_RANGES merged block ranges are
+# pushed to the Parquet scan, beyond that the batch's [min, max] is used.
+BLOCK_BITS = 16
+MAX_KEY_RANGES = 256
+
+
+def _key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]] | None:
+    """Merged ``[lo, hi]`` ranges of the key blocks the batch touches, or None if too many."""
+    blocks = F.shiftright(F.col(key), BLOCK_BITS)
+    rows = batch.select(blocks.alias("b")).where(F.col("b").isNotNull()).distinct() \
+        .limit(4 * MAX_KEY_RANGES + 1).collect()
+    if len(rows) > 4 * MAX_KEY_RANGES:
+        return None
+    ranges: list[list[int]] = []
+    for b in sorted(r["b"] for r in rows):
+        if ranges and b == ranges[-1][1] + 1:
+            ranges[-1][1] = b
+        else:
+            ranges.append([b, b])
+    if len(ranges) > MAX_KEY_RANGES:
+        return None
+    return [(lo << BLOCK_BITS, ((hi + 1) << BLOCK_BITS) - 1) for lo, hi in ranges]
+
+
 def unseen(batch: DataFrame, root: str, key: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` no earlier batch wrote under ``root``."""
+    """Rows of ``batch`` whose integer ``key`` no earlier batch wrote under ``root``.
+
+    Earlier output is read only where it can hold one of the batch's keys:
+    the blocks of keys the batch touches become range predicates that the
+    Parquet scan checks against file and row-group statistics (files are
+    written sorted by key). A late replay of an old key therefore reads the
+    old block it falls in, not every batch in between. With very scattered
+    keys the batch's [min, max] range is used instead; either way the
+    anti-join gives the same rows.
+    """
     earlier = read_batches(batch.sparkSession, root, before=batch_id)
     if earlier is None:
         return batch
-    bounds = batch.agg(F.min(key), F.max(key)).first()
-    if bounds[0] is None:
+    ranges = _key_ranges(batch, key)
+    if ranges is None:
+        bounds = batch.agg(F.min(key), F.max(key)).first()
+        ranges = [(bounds[0], bounds[1])]
+    if not ranges or ranges[0][0] is None:
         return batch
-    seen = earlier.where(F.col(key).between(bounds[0], bounds[1])).select(key)
+    cond = reduce(lambda a, b: a | b, [F.col(key).between(lo, hi) for lo, hi in ranges])
+    seen = earlier.where(cond).select(key)
     return batch.join(seen, key, "left_anti")
 
 

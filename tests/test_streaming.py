@@ -144,3 +144,22 @@ def test_dying_cluster_is_split():
     new = kmeans.update(state, {}, 1.0)
     assert new[0][1] == pytest.approx(new[1][1])
     assert new[0][2] == pytest.approx([1.0, 1.0]) and new[1][2] == pytest.approx([1.0, 1.0])
+
+
+@pytest.mark.parametrize("max_ranges", [256, 1])
+def test_unseen_drops_exactly_the_keys_written_before(spark, tmp_path, monkeypatch, max_ranges):
+    from tessera.streaming import sinks
+
+    monkeypatch.setattr(sinks, "MAX_KEY_RANGES", max_ranges)
+    root = str(tmp_path / "out")
+    written = {0: [1, 2, 70_000], 1: [200_000, 200_001, 5_000_000], 3: [9_000_000]}
+    for b, keys in written.items():
+        sinks.write_batch(spark.createDataFrame([(k,) for k in keys], "feed_offset bigint"), root, b, "feed_offset")
+    # Replays of old keys (1, 70000, 5000000) mixed with new ones, a null and a
+    # key written by a later batch (9000000), which must not count as seen.
+    batch = spark.createDataFrame([(k,) for k in [1, 3, 70_000, 70_001, 5_000_000, 6_000_000, None, 9_000_000]],
+                                  "feed_offset bigint")
+    got = sorted((r.feed_offset for r in sinks.unseen(batch, root, "feed_offset", 3).collect()),
+                 key=lambda v: (v is None, v))
+    assert got == [3, 70_001, 6_000_000, 9_000_000, None]
+    assert sinks.unseen(batch, str(tmp_path / "none"), "feed_offset", 3).count() == 8

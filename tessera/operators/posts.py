@@ -110,10 +110,18 @@ def text_vectors(posts: DataFrame, word_vectors: DataFrame, width: int = VECTOR_
     return finish(posts.select(key).join(agg, key, "left"))
 
 
-def geo_text_features(posts: DataFrame, vectors: DataFrame, key: str = "feed_offset") -> DataFrame:
-    """``(key, features)`` = ``[lon, lat]`` followed by the text vector, unscaled."""
+def geo_text_features(posts: DataFrame, vectors: DataFrame, key: str = "feed_offset",
+                      location_weight: float = 1.0) -> DataFrame:
+    """``(key, features)`` = ``[lon, lat]`` followed by the text vector.
+
+    Degrees are far larger than word-vector components, so location dominates
+    Euclidean distance; ``location_weight`` scales ``lon`` and ``lat`` to shift
+    that balance. The default, 1.0, leaves every value unscaled.
+    """
     joined = posts.select(key, "lon", "lat").join(vectors.select(key, "vector"), key)
-    return joined.select(key, F.concat(F.array(F.col("lon").cast("double"), F.col("lat").cast("double")), "vector").alias("features"))
+    w = F.lit(float(location_weight))
+    place = F.array(F.col("lon").cast("double") * w, F.col("lat").cast("double") * w)
+    return joined.select(key, F.concat(place, "vector").alias("features"))
 
 
 def phrase_words(phrases: DataFrame, column: str = "phrase") -> list[list[str]]:

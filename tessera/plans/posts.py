@@ -71,17 +71,19 @@ def post_vectors(spark: SparkSession, folder: str, width: int = O.VECTOR_WIDTH)
     return O.text_vectors(tokens, read_table(spark, folder, "word_vectors"), width)
 
 
-def geo_features(spark: SparkSession, folder: str, width: int = O.VECTOR_WIDTH) -> DataFrame:
+def geo_features(spark: SparkSession, folder: str, width: int = O.VECTOR_WIDTH,
+                 location_weight: float = 1.0) -> DataFrame:
     """Valid posts with ``lon, lat, tokens`` and their clustering ``features``."""
     valid = O.with_tokens(_valid(spark, folder))
     vecs = O.text_vectors(valid, read_table(spark, folder, "word_vectors"), width)
-    feats = O.geo_text_features(valid, vecs)
+    feats = O.geo_text_features(valid, vecs, location_weight=location_weight)
     return valid.select("feed_offset", "lon", "lat", "tokens").join(feats, "feed_offset")
 
 
-def geo_text_features(spark: SparkSession, folder: str, width: int = O.VECTOR_WIDTH) -> DataFrame:
-    """``[lon, lat]`` followed by the text vector, per valid post."""
-    return geo_features(spark, folder, width).select("feed_offset", "features")
+def geo_text_features(spark: SparkSession, folder: str, width: int = O.VECTOR_WIDTH,
+                      location_weight: float = 1.0) -> DataFrame:
+    """``[lon, lat]`` (times ``location_weight``) followed by the text vector, per valid post."""
+    return geo_features(spark, folder, width, location_weight).select("feed_offset", "features")
 
 
 def keyword_posts(spark: SparkSession, folder: str, phrases: list[str] | None = None, langs=("en",)) -> DataFrame:

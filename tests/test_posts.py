@@ -145,3 +145,13 @@ def test_nearest_centre_ties_to_smaller_number(spark):
     got = {r.feed_offset: (r.cluster, r.distance) for r in O.assign_clusters(pts, [[0.0, 0.0], [2.0, 0.0]]).collect()}
     assert got == {1: (0, 0.0), 2: (1, 0.0), 3: (0, 1.0)}
     assert math.isclose(got[3][1], 1.0)
+
+
+def test_geo_text_features_location_weight(spark):
+    posts = spark.createDataFrame([(1, -97.5, 30.25), (2, 0.5, None)], "feed_offset bigint, lon double, lat double")
+    vecs = spark.createDataFrame([(1, [0.5, -1.0]), (2, [2.0, 3.0])], "feed_offset bigint, vector array<double>")
+    plain = {r.feed_offset: r.features for r in O.geo_text_features(posts, vecs).collect()}
+    assert plain == {1: [-97.5, 30.25, 0.5, -1.0], 2: [0.5, None, 2.0, 3.0]}
+    scaled = {r.feed_offset: r.features for r in O.geo_text_features(posts, vecs, location_weight=0.1).collect()}
+    assert scaled[1][:2] == pytest.approx([-9.75, 3.025]) and scaled[1][2:] == [0.5, -1.0]
+    assert scaled[2][1] is None

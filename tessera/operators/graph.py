@@ -85,10 +85,14 @@ def mutual_friend_lists(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataF
 
     The two users need not be friends of each other. Each (pair, friend) row is
     unique, so ``collect_list`` needs no de-duplication; a list is bounded by
-    the smaller of the two degrees.
+    the smaller of the two degrees. The triples are shuffled by pair before
+    the lists are built: a pair rarely repeats within a map task, so a
+    map-side partial aggregate would only wrap single ids in arrays and
+    serialize them, while the raw rows are smaller and each list is built once.
     """
     return (
         mutual_friend_triples(edges, hot_rows=hot_rows)
+        .repartition("user_a", "user_b")
         .groupBy("user_a", "user_b")
         .agg(F.sort_array(F.collect_list("friend_id")).alias("mutual"))
     )

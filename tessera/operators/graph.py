@@ -8,8 +8,8 @@ key; no friend list is ever materialised in one task beyond its own line.
 Pair-producing operators (mutual friends, candidates, two-hop paths) emit about
 the sum of squared degrees in rows -- that is the size of their answer. They
 join on the shared id through :func:`hot_key_join`, which spreads an id listed
-by very many users over a grid of tasks, and they count with partial
-(map-side) aggregation instead of building arrays.
+by very many users over a grid of tasks, then shuffle the joined rows once by
+their pair and count (or build lists) there.
 """
 
 from __future__ import annotations
@@ -99,8 +99,14 @@ def mutual_friend_lists(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataF
 
 
 def mutual_friend_counts(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``(user_a, user_b, n_mutual)``, counted with map-side partial aggregation."""
-    return mutual_friend_triples(edges, hot_rows=hot_rows).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_mutual"))
+    """``(user_a, user_b, n_mutual)``: triples shuffled by pair, then counted.
+
+    The triples come out of the join partitioned by the shared friend, so a
+    pair seldom repeats within a task and a map-side partial count would
+    shrink little; shuffling the raw rows by pair is cheaper.
+    """
+    triples = mutual_friend_triples(edges, hot_rows=hot_rows).repartition("user_a", "user_b")
+    return triples.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_mutual"))
 
 
 def top_mutual_pairs(edges: DataFrame, k: int = 400) -> DataFrame:
@@ -137,7 +143,9 @@ def friend_candidates(edges: DataFrame, targets=None, exclude: str = "out", hot_
     candidate (the line owner may be anyone). Candidates are never the target.
     ``exclude='out'`` removes the ids the target lists; ``'in'`` removes the
     candidates that list the target. ``targets`` (ids or a DataFrame) is
-    applied before the self-join.
+    applied before the self-join. Co-listings are shuffled by (target,
+    candidate) and counted there, for the reason given in
+    :func:`mutual_friend_counts`; the anti-join then reuses that partitioning.
     """
     if exclude not in ("out", "in"):
         raise ValueError("exclude must be 'out' or 'in'")
@@ -146,6 +154,7 @@ def friend_candidates(edges: DataFrame, targets=None, exclude: str = "out", hot_
     scores = (
         hot_key_join(mine, theirs, "owner", "user_id", "candidate_id", hot_rows)
         .where(F.col("user_id") != F.col("candidate_id"))
+        .repartition("user_id", "candidate_id")
         .groupBy("user_id", "candidate_id")
         .agg(F.count(F.lit(1)).alias("score"))
     )

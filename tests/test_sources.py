@@ -178,3 +178,60 @@ def test_profile_file_round_trip(spark, odd, tmp_path):
         "user_id", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in PROFILE_COLUMNS[1:]])
     assert rows.exceptAll(fits).count() == 0 and fits.exceptAll(rows).count() == 0
     assert rejected.count() == members.where(has_comma).count()
+
+
+def test_mutual_friend_state_job_reads_the_pair_lists(spark, tmp_path):
+    from tessera.operators import profiles as P
+
+    src, members_path = str(tmp_path / "lists"), str(tmp_path / "members")
+    spark.createDataFrame(LISTS + [(6, "2,3,7")], "user_id bigint, friends string").write.parquet(src)
+    # Made-up profiles: 4 has no first name, 7 has no profile, states differ only by case.
+    spark.createDataFrame(
+        [(1, "Ann", "TX"), (2, " Bo", "tx"), (3, "Cy", "TX"), (4, None, "CA")],
+        "user_id bigint, first_name string, state string").write.parquet(members_path)
+    pairs_out, states_out = str(tmp_path / "pairs"), str(tmp_path / "states")
+    GP.write_mutual_friend_lists(spark, src, pairs_out)
+    out = GP.write_mutual_friend_states(spark, pairs_out, members_path, states_out)
+    members = spark.read.parquet(members_path).select("user_id", "first_name", "state", F.lit(True).alias("known"))
+    edges = G.to_edges(spark.read.parquet(src))
+    want = P.summarize_mutual_friends(G.mutual_friend_triples(edges, members).fillna({"known": False}))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+    lines = {r.value.split("\t")[0]: r.value.split("\t")[1] for r in spark.read.text(states_out).collect()}
+    assert lines["2,6"] == "[Cy]:1"
+    # 1 and 3 share 2 (' Bo', tx) and 4 (no first name, CA): one name, two states.
+    assert lines["1,3"] == "[ Bo]:2"
+
+
+def test_top_pairs_and_age_ranking_jobs_write_in_rank_order(spark, tmp_path):
+    src, members_path = str(tmp_path / "lists"), str(tmp_path / "members")
+    spark.createDataFrame(LISTS, "user_id bigint, friends string").write.parquet(src)
+    # Made-up birth dates; 5's is not a date.
+    spark.createDataFrame(
+        [(1, "1/2/1990"), (2, "3/4/1970"), (3, "5/6/1980"), (4, "7/8/2000"), (5, "unknown")],
+        "user_id bigint, dob string").write.parquet(members_path)
+    top_out, age_out = str(tmp_path / "top"), str(tmp_path / "ages")
+    top = GP.write_top_mutual_pairs(spark, src, top_out, k=2)
+    assert [r.value for r in spark.read.text(top_out).collect()] == \
+        [f"{r.user_a},{r.user_b}\t{r.n_mutual}" for r in top.orderBy("rank").collect()]
+    # 1 and 3 share {2, 4}; 2 and 4 share {1, 3}: a tie broken by the smaller first id.
+    assert [r.value for r in spark.read.text(top_out).collect()] == ["1,3\t2", "2,4\t2"]
+    ranked = GP.write_friend_age_ranking(spark, src, members_path, age_out, as_of_year=2016, k=3)
+    lines = [r.value for r in spark.read.text(age_out).collect()]
+    assert lines == [f"{r.user_id}\t{r.avg_age}" for r in ranked.orderBy("rank").collect()]
+    # Ages in 2016: 1 -> 26, 2 -> 46, 3 -> 36, 4 -> 16; user 1's friends average 98 / 3.
+    assert lines[0].split("\t")[0] == "1" and float(lines[0].split("\t")[1]) == pytest.approx(98 / 3)
+
+
+def test_rating_load_job_quarantines_and_upserts(spark, tmp_path):
+    from tessera.sources.ratings import load_ratings_job
+
+    first, second = tmp_path / "r1.dat", tmp_path / "r2.dat"
+    first.write_text("1::10::4.0::1000\n1::11::2.5::1000\nbad line\n2::10::9.0::1000\n")
+    second.write_text("1::10::1.0::2000\n1::11::5.0::500\n3::12::3.5::1500::extra\n")
+    base = load_ratings_job(spark, str(first), None, str(tmp_path / "t1"))
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in base.collect()) == [(1, 10, 4.0), (1, 11, 2.5)]
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "t1_rejected")).collect()) == \
+        ["2::10::9.0::1000", "bad line"]
+    merged = load_ratings_job(spark, str(second), str(tmp_path / "t1"), str(tmp_path / "t2"))
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in merged.collect()) == \
+        [(1, 10, 1.0), (1, 11, 2.5), (3, 12, 3.5)]

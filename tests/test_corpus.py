@@ -152,3 +152,22 @@ def test_cluster_label_points_are_medians_of_the_map(spark, tables_root):
             assert lo - 1e-12 <= getattr(row, col) <= hi + 1e-12
     out = corpus.overview_cluster_labels(spark, folder)
     assert out.columns == ["cluster", "n", "x", "y"] and out.count() == len(labels)
+
+
+def test_cluster_map_job_writes_movies_and_label_points(spark, tables_root, tmp_path):
+    folder = os.path.join(tables_root, "sf0.001")
+    out = str(tmp_path / "map")
+    movies = spark.read.parquet(os.path.join(folder, "movies.parquet"))
+    placed = corpus.write_cluster_map(spark, movies, out)
+    assert placed.columns == ["movie_id", "cluster", "x", "y"]
+    ids = {r.movie_id for r in corpus.overview_tfidf(spark, folder).select("movie_id").distinct().collect()}
+    rows = placed.collect()
+    assert {r.movie_id for r in rows} == ids and len(rows) == len(ids)
+    labels = spark.read.parquet(f"{out}/cluster_labels").collect()
+    assert {r.cluster for r in labels} == {r.cluster for r in rows}
+    for lab in labels:
+        pts = sorted(r.x for r in rows if r.cluster == lab.cluster)
+        assert lab.n == len(pts)
+        lo = pts[max(math.ceil(0.49 * len(pts)) - 1, 0)]
+        hi = pts[max(math.ceil(0.51 * len(pts)) - 1, 0)]
+        assert lo - 1e-12 <= lab.x <= hi + 1e-12

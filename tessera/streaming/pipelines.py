@@ -147,7 +147,9 @@ def window_handler(lexicon: DataFrame, rules: list[tuple[str, str]], root: str,
     latest arrival time (``progress``); a window is final once the latest
     arrival passes its end plus the lateness (arrival order guarantees no
     later post can still count for it), and is then written once to
-    ``emitted``.
+    ``emitted`` by the batch in which it closed. Each batch reads only the
+    deltas of the windows closing in it, so its cost does not grow with the
+    age of the stream.
     """
     keys_root, deltas_root, progress_root, emitted_root = (f"{root}/{p}" for p in ("keys", "deltas", "progress", "emitted"))
 
@@ -167,16 +169,25 @@ def window_handler(lexicon: DataFrame, rules: list[tuple[str, str]], root: str,
         write_batch(deltas, deltas_root, batch_id)
         write_batch(batch.agg(F.max("received_at").alias("latest")), progress_root, batch_id)
 
-        latest = read_batches(spark, progress_root).where(F.col("batch_id") <= batch_id).agg(F.max("latest")).first()[0]
-        if latest is None:
+        # Latest arrival up to this batch and before it, in microseconds.
+        marks = read_batches(spark, progress_root).where(F.col("batch_id") <= batch_id).agg(
+            F.max(F.unix_micros("latest")).alias("now"),
+            F.max(F.when(F.col("batch_id") < batch_id, F.unix_micros("latest"))).alias("before"),
+        ).first()
+        if marks["now"] is None:
             return
-        closed = (F.unix_seconds("window_start") + window_seconds + lateness_seconds) <= F.unix_seconds(F.lit(latest))
-        totals = read_batches(spark, deltas_root).where(F.col("batch_id") <= batch_id) \
+        # A window closes when its end plus the lateness has passed. The windows
+        # closing in this batch are those whose closing time lies after the
+        # previous batches' latest arrival and not after this one's; these
+        # ranges never overlap, so each window is emitted by exactly one batch
+        # (a replayed batch recomputes the same range) and only the deltas of
+        # those windows are read, with the bounds pushed to the Parquet scan.
+        span_us = (window_seconds + lateness_seconds) * 1_000_000
+        in_range = F.col("window_start") <= F.timestamp_micros(F.lit(marks["now"] - span_us))
+        if marks["before"] is not None:
+            in_range = in_range & (F.col("window_start") > F.timestamp_micros(F.lit(marks["before"] - span_us)))
+        final = read_batches(spark, deltas_root).where((F.col("batch_id") <= batch_id) & in_range) \
             .groupBy("window_start", "hashTag", "sentiment").agg(F.sum("n").alias("n"))
-        done = read_batches(spark, emitted_root, before=batch_id)
-        final = totals.where(closed)
-        if done is not None:
-            final = final.join(done.select("window_start").distinct(), "window_start", "left_anti")
         write_batch(final, emitted_root, batch_id)
 
     return handle

@@ -72,7 +72,7 @@ def test_ingest_equals_batch_and_survives_restart(spark, staged, tmp_path):
 
 
 def test_sentiment_documents_and_windows(spark, staged, tmp_path):
-    _, folder = staged
+    df, folder = staged
     root = str(tmp_path / "sent")
     lexicon = spark.createDataFrame([("great", 1.0), ("awful", -1.0)], "term string, valence double")
     run(S.sentiment_stream(file_feed(spark, folder), lexicon, RULES, f"{root}/labelled", f"{root}/bulk", f"{root}/cp",
@@ -92,6 +92,16 @@ def test_sentiment_documents_and_windows(spark, staged, tmp_path):
     assert sum(counts.values()) == 36
     assert (T0 + dt.timedelta(minutes=1), "#river_fest", "negative") in counts
     assert all(k[0] != T0 + dt.timedelta(minutes=10) for k in counts)
+    # Each window is emitted once, by the batch in which its end plus the
+    # lateness passed, with its full count; windows still open are not emitted.
+    emitted = spark.read.parquet(f"{wroot}/emitted").collect()
+    keys = [(r.window_start, r.hashTag, r.sentiment) for r in emitted]
+    assert len(keys) == len(set(keys))
+    latest = max(r.received_at for r in df.collect())
+    closed = {k: n for k, n in counts.items() if k[0] + dt.timedelta(minutes=11) <= latest}
+    assert {k: r.n for k, r in zip(keys, emitted)} == closed
+    assert closed
+    assert len({r.batch_id for r in emitted}) >= 2
 
 
 def test_geo_stream_equals_batch(spark, staged, tmp_path):

@@ -15,11 +15,12 @@ centres sharing its weight.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.posts import nearest_centre
-from tessera.streaming.sinks import read_batches, write_batch
+from tessera.streaming.sinks import batch_folder, read_batches, write_batch
 
 DYING = 1e-8
 STATE_SCHEMA = "cluster int, weight double, centre array<double>"
@@ -32,7 +33,19 @@ def random_centres(k: int, dim: int, weight: float = 1.0, seed: int = 3) -> list
 
 
 def load_state(spark: SparkSession, state_root: str, batch_id: int, k: int, dim: int, seed: int) -> list[tuple[int, float, list[float]]]:
-    """The latest state written before ``batch_id``, else the seeded start."""
+    """The latest state written before ``batch_id``, else the seeded start.
+
+    Batch ids are consecutive, so that is normally the folder of batch
+    ``batch_id - 1``, read on its own; only when it is missing (a batch that
+    had no points) are the earlier folders searched.
+    """
+    if batch_id > 0:
+        try:
+            rows = spark.read.parquet(batch_folder(state_root, batch_id - 1)).orderBy("cluster").collect()
+        except AnalysisException:
+            rows = []
+        if rows:
+            return [(r["cluster"], r["weight"], list(r["centre"])) for r in rows]
     earlier = read_batches(spark, state_root, before=batch_id)
     if earlier is not None:
         last = earlier.agg(F.max("batch_id")).first()[0]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
@@ -26,7 +27,7 @@ from tessera.operators import posts as O
 from tessera.sources.posts import created_time, split_feed
 from tessera.streaming import kmeans
 from tessera.streaming.sinks import (
-    latest_per_key, read_batches, unseen, write_batch, write_bulk_files, post_bulk,
+    batch_folder, latest_per_key, read_batches, unseen, write_batch, write_bulk_files, post_bulk,
 )
 
 INGEST_COLUMNS = ["feed_offset", "received_at", "post_id", "author_id", "lang", "text", "lon", "lat", "created_at"]
@@ -138,6 +139,19 @@ def read_labelled(spark: SparkSession, out_root: str) -> DataFrame:
 # ---------------------------------------------------------------- event-time windows
 
 
+def _latest_arrival_before(spark: SparkSession, progress_root: str, batch_id: int) -> int | None:
+    """Running maximum arrival time (microseconds) written by the batches before ``batch_id``."""
+    if batch_id > 0:
+        try:
+            rows = spark.read.parquet(batch_folder(progress_root, batch_id - 1)).collect()
+        except AnalysisException:
+            rows = []
+        if rows:
+            return rows[0]["latest_us"]
+    earlier = read_batches(spark, progress_root, before=batch_id)
+    return None if earlier is None else earlier.agg(F.max("latest_us")).first()[0]
+
+
 def window_handler(lexicon: DataFrame, rules: list[tuple[str, str]], root: str,
                    window_seconds: int = 60, lateness_seconds: int = 600) -> Callable[[DataFrame, int], None]:
     """Per-window counts by topic and sentiment in event time.
@@ -167,14 +181,15 @@ def window_handler(lexicon: DataFrame, rules: list[tuple[str, str]], root: str,
         start_ts = F.timestamp_seconds(F.floor(F.unix_seconds("created_ts") / window_seconds) * window_seconds)
         deltas = on_time.groupBy(start_ts.alias("window_start"), "hashTag", "sentiment").agg(F.count(F.lit(1)).alias("n"))
         write_batch(deltas, deltas_root, batch_id)
-        write_batch(batch.agg(F.max("received_at").alias("latest")), progress_root, batch_id)
-
-        # Latest arrival up to this batch and before it, in microseconds.
-        marks = read_batches(spark, progress_root).where(F.col("batch_id") <= batch_id).agg(
-            F.max(F.unix_micros("latest")).alias("now"),
-            F.max(F.when(F.col("batch_id") < batch_id, F.unix_micros("latest"))).alias("before"),
-        ).first()
-        if marks["now"] is None:
+        # Latest arrival before this batch and up to it, in microseconds. Each
+        # progress folder holds the running maximum, so only the previous
+        # batch's folder is read.
+        before = _latest_arrival_before(spark, progress_root, batch_id)
+        mine = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        now = max((v for v in (before, mine) if v is not None), default=None)
+        write_batch(spark.createDataFrame([(now,)], "latest_us bigint"), progress_root, batch_id)
+        marks = {"now": now, "before": before}
+        if now is None:
             return
         # A window closes when its end plus the lateness has passed. The windows
         # closing in this batch are those whose closing time lies after the

@@ -173,3 +173,16 @@ def test_unseen_drops_exactly_the_keys_written_before(spark, tmp_path, monkeypat
                  key=lambda v: (v is None, v))
     assert got == [3, 70_001, 6_000_000, 9_000_000, None]
     assert sinks.unseen(batch, str(tmp_path / "none"), "feed_offset", 3).count() == 8
+
+
+def test_latest_arrival_reads_the_previous_batch_or_falls_back(spark, tmp_path):
+    from tessera.streaming import sinks
+
+    root = str(tmp_path / "progress")
+    assert S._latest_arrival_before(spark, root, 0) is None
+    for b, v in [(0, 100), (2, 300)]:
+        sinks.write_batch(spark.createDataFrame([(v,)], "latest_us bigint"), root, b)
+    assert S._latest_arrival_before(spark, root, 1) == 100
+    # Batch 1 wrote nothing, so batch 2 searches the earlier folders.
+    assert S._latest_arrival_before(spark, root, 2) == 100
+    assert S._latest_arrival_before(spark, root, 3) == 300

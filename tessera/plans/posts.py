@@ -8,7 +8,6 @@ payloads are left out (the streaming ingest job quarantines them).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.text import ENGLISH_STOP_WORDS
 from tessera.functions.topics import DEFAULT_TAG, load_rules

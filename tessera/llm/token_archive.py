@@ -17,16 +17,15 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.store import attempt_file, open_file, saved, write_file
+from tessera.llm.word_encoder import WordEncoder, gather, split_words
 from tessera.session import scratch_path
 
 MAGIC = b"TGRAM01\n"
@@ -38,66 +37,6 @@ PARTITION_BYTES = 64_000_000
 _BINS = 1 << 20
 
 
-class WordEncoder:
-    """Encodes words with a tokenizer that lower-cases and never joins across white space."""
-
-    def __init__(self, tokenizer_file: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.size = self._tokenizer.get_vocab_size()
-        # Lower-case letters need neither normalising nor splitting, so many such words go through as one text;
-        # the last id of each is one that ends a word.
-        self._letters = Tokenizer.from_file(tokenizer_file)
-        self._letters.normalizer = normalizers.Sequence([])
-        self._letters.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._closes = np.zeros(self.size, bool)
-        self._closes[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
-
-    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(self._letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype=np.uint32)
-        counts = np.diff(np.flatnonzero(self._closes[ids]), prepend=-1)
-        return (ids, counts) if len(counts) == len(words) and counts.sum() == len(ids) else self._each(words)
-
-    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and each word's count."""
-        stems = pc.utf8_rtrim(words, characters=".,")
-        alone = pc.utf8_is_alpha(stems)
-        # One letter alone has a lower case of two characters; its words are left to the tokenizer.
-        stems = pc.if_else(alone, pc.if_else(pc.match_substring(stems, "\u0130"), stems, pc.utf8_lower(stems)), words)
-        tails = pc.if_else(alone, pc.replace_substring_regex(words, r"^.*?([.,]*)$", r"\1"), "")
-        pieces = pa.concat_arrays([stems, tails]).dictionary_encode()
-        names, codes = pieces.dictionary, pieces.indices.to_numpy()
-        lower = pc.and_(pc.utf8_is_alpha(names), pc.and_(pc.equal(names, pc.utf8_lower(names)),
-                                                         pc.equal(names, pc.utf8_normalize(names, "NFC"))))
-        found, order = [], []
-        for encode, chosen in ((self._together, lower), (self._each, pc.invert(lower))):
-            at = np.flatnonzero(chosen.to_numpy(zero_copy_only=False))
-            for i in range(0, len(at), 20_000):
-                order.append(at[i:i + 20_000])
-                found.append(encode(names.take(pa.array(order[-1])).to_pylist()))
-        if not found:
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        flat, counts = (np.concatenate(x) for x in zip(*found))
-        place = np.empty(len(names), np.int64)
-        place[np.concatenate(order)] = np.arange(len(names))
-        codes = place[codes].reshape(2, -1).T.ravel()
-        return _gather(flat, counts, codes), counts[codes].reshape(-1, 2).sum(1)
-
-
-def _gather(flat: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The runs of ``flat`` (of ``counts`` elements each) named by ``codes``, end to end."""
-    lengths = counts[codes]
-    shift = (np.cumsum(counts) - counts)[codes] - (np.cumsum(lengths) - lengths)
-    return flat[np.arange(int(lengths.sum())) + np.repeat(shift, lengths)]
-
-
 class Grammar:
     """Rules that replace frequent neighbouring symbols; symbol base + r stands for rules[r], lengths[r] ids long."""
 
@@ -160,10 +99,8 @@ def shard_bytes(doc_ids: np.ndarray, texts: list[str], encoder: WordEncoder, end
     Pairs inside words are counted and replaced in the shard's distinct words, weighted by their occurrences;
     a last round over the whole shard joins symbols of neighbouring words.
     """
-    split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-    words = split.flatten().dictionary_encode()
-    codes, ends = words.indices.to_numpy(), split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
-    word_ids, counts = encoder.encode_words(words.dictionary)
+    words, codes, ends = split_words(pa.array(texts, pa.large_string()))
+    word_ids, counts = encoder.encode_words(words)
     gap = encoder.size  # stands between words and is never written
     flat = np.insert(word_ids, np.cumsum(counts), np.uint32(gap))
     grammar = Grammar(encoder.size + 1, (gap, end_id))
@@ -171,7 +108,7 @@ def shard_bytes(doc_ids: np.ndarray, texts: list[str], encoder: WordEncoder, end
     gaps = np.flatnonzero(flat == gap)
     spans = np.diff(gaps, prepend=-1) - 1
     upto = lambda per_word: np.concatenate([[0], np.cumsum(per_word[codes])])[ends]
-    symbols = np.insert(_gather(flat[flat != gap], spans, codes), upto(spans), np.uint32(end_id))
+    symbols = np.insert(gather(flat[flat != gap], spans, codes), upto(spans), np.uint32(end_id))
     n_ids = np.diff(upto(counts), prepend=0) + 1
     first_id = np.cumsum(n_ids) - n_ids
     symbols = grammar.compress(symbols, 1)

@@ -28,6 +28,11 @@ def attempt_file(folder: str, stem: str, suffix: str) -> str:
     return f"{folder}/{stem}-{uuid.uuid4().hex[:12]}{suffix}"
 
 
+def dealt_files(files: DataFrame) -> DataFrame:
+    """A list of files with about one to a task, however short the list is."""
+    return files.repartition(max(1, files.count()))
+
+
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.store import attempt_file, open_file, saved, write_file
+from tessera.llm.store import attempt_file, dealt_files, open_file, saved, write_file
 from tessera.llm.word_encoder import WordEncoder, gather, split_words
 from tessera.session import scratch_path
 
@@ -225,7 +225,7 @@ def read_token_shards(shards: DataFrame, docs_per_read: int = 2_000) -> DataFram
                         "ids_crc32": [zlib.crc32(ids[x:y]) for x, y in zip(bounds, bounds[1:])]})
                 reader.close()
 
-    return files.repartition("file").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return dealt_files(files).mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.store import attempt_file, open_file, saved, write_file
+from tessera.llm.store import attempt_file, dealt_files, open_file, saved, write_file
 from tessera.session import scratch_path
 
 FILE_BYTES = 256 << 20
@@ -157,7 +157,7 @@ def normalise_files(files: DataFrame, folder: str) -> DataFrame:
                 target = attempt_file(folder, "pages", ".warc.gz")
                 yield pd.DataFrame({"file": [target], "n_records": [normalise(source, target)]})
 
-    return saved(files.repartition("file").mapInPandas(run, _FILES), "warc-files")
+    return saved(dealt_files(files).mapInPandas(run, _FILES), "warc-files")
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                         rows.append((page_of(entry["id"]), size, digest, entry["type"], refers))
                     yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
 
-    return files.repartition("file").mapInPandas(
+    return dealt_files(files).mapInPandas(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -9,7 +9,8 @@ Documents with equal sets are one class from the start. Within a table's bucket
 class is first compared with one member, the hub, which joins nearly all true groups
 at linear cost; only classes that are still in different components are then compared
 pair by pair, so no link between components is lost and no group is expanded into all
-its pairs.
+its pairs. Before a pair is formed, 512 parity bits of either set give a lower bound on
+how many shingles differ, which rules out most pairs without a chance of a false miss.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -27,6 +28,7 @@ from tessera.llm.wordhash import WordHasher, mix
 
 BANDS = 8
 ROWS = 2
+PARITY = [f"parity{i}" for i in range(8)]
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_IDS = mix(np.arange(101, 101 + 2 * BANDS, dtype=np.uint64))
 
@@ -41,26 +43,30 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
 
 
 def set_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, bands_left, bands_right) per row of ``docs(doc_id, text)``."""
+    """Size, digest, parity bits and bands of the shingle set of every row of ``docs(doc_id, text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sizes, sums, xors, bands = [], [], [], []
+            sizes, sums, xors, odd, bands = [], [], [], [], []
             for s in hasher.shingle_sets(batch.column("text"), width):
                 sizes.append(len(s))
                 sums.append(mix(s).sum(dtype=np.uint64))
                 xors.append(np.bitwise_xor.reduce(s) if len(s) else np.uint64(0))
+                odd.append(np.packbits((np.bincount((s & np.uint64(511)).astype(int), minlength=512) & 1).astype(np.uint8)))
                 bands.append(_bands(s) if len(s) else np.zeros(2 * BANDS, np.uint64))
             values = np.array(bands, np.uint64).reshape(-1, 2, BANDS).view(np.int64)
+            parity = np.array(odd, np.uint8).reshape(-1, 64).view(np.int64)
             ends = np.arange(0, (len(sizes) + 1) * BANDS, BANDS, dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int64()),
                 pa.array(np.array(sums, np.uint64).view(np.int64)), pa.array(np.array(xors, np.uint64).view(np.int64)),
+                *(pa.array(parity[:, i]) for i in range(len(PARITY))),
                 *(pa.ListArray.from_arrays(ends, values[:, side].ravel()) for side in (0, 1)),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands_left", "bands_right"])
+            ], ["doc_id", "n_shingles", "set_a", "set_b", *PARITY, "bands_left", "bands_right"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, bands_left array<long>, bands_right array<long>")
+        run, f"doc_id long, n_shingles long, set_a long, set_b long, {' long, '.join(PARITY)} long, "
+             "bands_left array<long>, bands_right array<long>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -86,8 +92,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _similar_size(a: str, b: str, percent: int):
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _outside(step: int) -> Column:
+    """After the first round, prefer hubs that no link has reached: they still have to meet the others."""
+    return (F.col("id") == F.col("component")) if step else F.lit(True)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether two sets can reach the similarity, by the least number of shingles in which they must differ."""
+    total = F.col("n_shingles") + F.col("n2")
+    differing = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_2"))) for p in PARITY), F.lit(0))
+    return (F.greatest(F.abs(F.col("n_shingles") - F.col("n2")), differing) * (100 + percent) <= total * (100 - percent))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, hub_rounds: int = 2) -> DataFrame:
@@ -104,32 +118,35 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, hu
     digest = ["set_a", "set_b", "n_shingles"]
     classes = saved(
         signatures.where("n_shingles > 0 and doc_id is not null").groupBy(*digest)
-        .agg(F.min("doc_id").alias("id"), F.first("bands_left").alias("l"), F.first("bands_right").alias("r")), "classes")
-    keyed = (classes.select("id", "n_shingles", F.explode("l").alias("l"), "r")
-             .select("id", "n_shingles", "l", F.explode("r").alias("r"))
-             .select(F.xxhash64("l", "r").alias("key"), "id", "n_shingles"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    buckets = saved(keyed.join(shared, "key").withColumn("component", F.col("id")), "buckets")
+        .agg(F.min("doc_id").alias("id"), F.first("bands_left").alias("l"), F.first("bands_right").alias("r"),
+             *(F.first(p).alias(p) for p in PARITY)), "classes")
+    keyed = (classes.select("id", F.explode("l").alias("l"), "r").select("id", "l", F.explode("r").alias("r"))
+             .select(F.xxhash64("l", "r").alias("key"), "id"))
+    traits = ["id", "n_shingles", "component", *PARITY]
+    shared = keyed.groupBy("key").agg(F.count("*").alias("mates")).where("mates > 1")
+    buckets = saved(keyed.join(shared, "key"), "buckets")
+    # The text that copies were made from meets more of them than they meet each other, so it makes the best hub.
+    central = buckets.groupBy("id").agg(F.sum("mates").alias("degree"))
+    known = central.join(classes.select("id", "n_shingles", *PARITY), "id").withColumn("component", F.col("id"))
+    buckets = saved(buckets.drop("mates").join(known, "id"), "buckets")
     links = None
     for step in range(hub_rounds + 1):
         if buckets.isEmpty():
             break
         if step < hub_rounds:
             other = buckets.groupBy("key").agg(
-                F.min(F.struct(F.xxhash64("id", F.lit(step)), "id", "n_shingles", "component")).alias("h")
-            ).select("key", "h.id", "h.n_shingles", "h.component")
+                F.max(F.struct(_outside(step), "degree", *traits)).alias("h")).select("key", *(f"h.{t}" for t in traits))
         else:
-            other = buckets
-        other = other.toDF("key", "id2", "n2", "component2")
-        pairs = (buckets.join(other, "key").where("component <> component2")
-                 .where(_similar_size("n_shingles", "n2", percent))
+            other = buckets.select("key", *traits)
+        other = other.toDF("key", "id2", "n2", "component2", *(f"{p}_2" for p in PARITY))
+        pairs = (buckets.join(other, "key").where("component <> component2").where(_may_link(percent))
                  .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
         found = saved(_confirmed(saved(pairs, "pairs"), docs, width, percent), "links")
         links = found if links is None else links.union(found)
         components = connected_components(links)
         if step < hub_rounds:
             moved = (buckets.join(components, F.col("id") == F.col("node"), "left")
-                     .select("key", "id", "n_shingles", F.coalesce(components["component"], "id").alias("component")))
+                     .select("key", "degree", "id", "n_shingles", F.coalesce(components["component"], "id").alias("component"), *PARITY))
             apart = moved.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
             buckets = saved(moved.join(apart.select("key"), "key"), "buckets")
     if links is not None:

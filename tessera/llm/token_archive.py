@@ -46,7 +46,7 @@ class Grammar:
 
     def _frequent_pairs(self, symbols: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
         """The most frequent pairs (n, 2) without barred symbols, in which no symbol is both a left and a right one."""
-        free = ~np.isin(symbols, self._barred)
+        free = np.logical_and.reduce([symbols != x for x in self._barred])
         at = np.flatnonzero(free[:-1] & free[1:])
         key = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         weight = None if weights is None else weights[at]

@@ -56,13 +56,13 @@ def index_terms(text: Column) -> Column:
 def tfidf_tokens(text: Column, stop_words: list[str] = ENGLISH_STOP_WORDS) -> Column:
     """Maximal runs of two or more letters, digits (any script) or underscores,
     lowercased, minus stop words."""
-    runs = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
-    return _drop_words(runs, stop_words)
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
+    return _drop_words(F.transform(runs, F.lower), stop_words)
 
 
 def words(text: Column) -> Column:
     """Maximal runs of letters or digits in any script, lowercased."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0), F.lower)
 
 
 def ascii_words(text: Column) -> Column:

@@ -16,7 +16,7 @@ from tessera.functions.geo import post_lon_lat
 from tessera.functions.text import ENGLISH_STOP_WORDS, ascii_words, post_tokens, words
 from tessera.functions.topics import DEFAULT_TAG, tag_expr
 from tessera.operators.graph import rank_within
-from tessera.session import bounded_broadcast, collect_bounded
+from tessera.session import collect_bounded
 
 VECTOR_WIDTH = 50
 MAX_VECTOR_WORDS = 2_000_000
@@ -132,11 +132,12 @@ def phrase_words(phrases: DataFrame, column: str = "phrase") -> list[list[str]]:
 
 def mentions_any(text: Column, phrases: list[list[str]]) -> Column:
     """True when, for some phrase, every word of it is among the text's words."""
-    tw = words(text)
-    cond = F.lit(False)
-    for ws in phrases:
-        cond = cond | F.forall(F.array(*[F.lit(w) for w in ws]).cast("array<string>"), lambda w: F.array_contains(tw, w))
-    return cond
+    if not phrases:
+        return F.lit(False)
+    wanted = F.array(*[F.array(*[F.lit(w) for w in ws]).cast("array<string>") for ws in phrases])
+    # The one-element array binds the text's words, so they are extracted once and not for every phrase.
+    found = F.transform(F.array(words(text)), lambda tw: F.exists(wanted, lambda ws: F.forall(ws, lambda w: F.array_contains(tw, w))))
+    return F.get(found, F.lit(0))
 
 
 def keyword_posts(posts: DataFrame, phrases: list[list[str]], langs: list[str] = ("en",)) -> DataFrame:
@@ -187,8 +188,3 @@ def cluster_token_counts(df: DataFrame, label_col: str = "cluster", tokens_col:
 def cluster_top_terms(counts: DataFrame, k: int = 5) -> DataFrame:
     """``(cluster, rank, term, n)``: the k most frequent terms per cluster (ties by term)."""
     return rank_within(counts, "cluster", [F.desc("n"), F.asc("term")], k).select("cluster", "rank", "term", "n")
-
-
-def bounded_vectors(word_vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Usable vectors, broadcast when their count is within bounds."""
-    return bounded_broadcast(usable_vectors(word_vectors, width), MAX_VECTOR_WORDS)

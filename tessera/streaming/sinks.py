@@ -15,7 +15,7 @@ import urllib.request
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,7 +35,10 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None) -> D
     """All batch folders under ``root`` (optionally only those before a batch id), or None."""
     try:
         df = spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as exc:
+        # Only a stream without batches yet has no history; any other failure must not look like one.
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return df if before is None else df.where(F.col("batch_id") < before)
 
@@ -129,14 +132,15 @@ def post_bulk(docs: DataFrame, url: str, index: str, chunk: int = 500) -> None:
     docs.select("doc_id", "document").foreachPartition(send)
 
 
-def _post(endpoint: str, lines: list[str]) -> None:
-    body = ("\n".join(lines) + "\n").encode("utf-8")
-    req = urllib.request.Request(endpoint, data=body, headers={"Content-Type": "application/x-ndjson"})
-    with urllib.request.urlopen(req, timeout=60) as resp:
-        resp.read()
-
-
-def first_per_key(df: DataFrame, key: str, order: Column) -> DataFrame:
-    """One row per key within a batch: the first by ``order``."""
-    w = Window.partitionBy(key).orderBy(order)
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+def _post(endpoint: str, lines: list[str], attempts: int = 3) -> None:
+    """Send action and document lines; items the index refuses are sent again, then raise."""
+    for _ in range(attempts):
+        body = ("\n".join(lines) + "\n").encode("utf-8")
+        req = urllib.request.Request(endpoint, data=body, headers={"Content-Type": "application/x-ndjson"})
+        with urllib.request.urlopen(req, timeout=60) as resp:
+            items = json.loads(resp.read()).get("items", [])
+        failed = [i for i, item in enumerate(items) if any("error" in result for result in item.values())]
+        if not failed:
+            return
+        lines = [line for i in failed for line in lines[2 * i:2 * i + 2]]
+    raise RuntimeError(f"{len(failed)} documents were refused by the index")

@@ -155,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, hu
     else:
         classes = classes.select(*digest, F.col("id").alias("component"))
     return (signatures.join(classes, digest, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 

@@ -144,7 +144,7 @@ def count_after_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, token
             yield frame[["doc_id", "version"]].assign(tokens_after=[int(t[1]) if len(t) > 1 else 0 for t in trees],
                                                       n_edits=frame["edits"].map(len), chars_encoded=encoded)
 
-    edited = (wanted.join(_versions(docs).dropDuplicates(["doc_id", "version"]), "doc_id")
+    edited = (_versions(docs).join(wanted, "doc_id").dropDuplicates(["doc_id", "version"])
               .join(trees.dropDuplicates(["doc_id", "version"]), ["doc_id", "version"])
               .select("doc_id", "version", "text", "ends", "tree", "edits")
               .mapInPandas(run, "doc_id long, version long, tokens_after long, n_edits long, chars_encoded long"))

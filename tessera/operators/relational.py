@@ -13,6 +13,8 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 
 # A join key with more rows than this on the right side is split over a grid of tasks.
 HOT_KEY_ROWS = 20_000
+# Rows of one key are dealt out to this many join cells when a table is looked up by that key.
+LOOKUP_CELLS = 16
 # Hot keys are looked up from a broadcast table of at most this many rows.
 MAX_HOT_KEYS = 1_000_000
 
@@ -70,6 +72,19 @@ def hot_key_join(left: DataFrame, right: DataFrame, key: str, left_spread: str,
     return lhs.join(rhs, [key, "_sl", "_sr"]).drop("_sl", "_sr")
 
 
+def keyed_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", cells: int = LOOKUP_CELLS) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per ``key``, splitting every key over ``cells`` tasks.
+
+    Each row goes to a cell by a hash of all its columns and the table is copied
+    to every cell, so a key holding much of the data never meets in one task.
+    Both sides are shuffled for this join alone, which also lets adaptive
+    execution split a cell that is still too large.
+    """
+    dealt = rows.withColumn("_cell", F.pmod(F.xxhash64(*rows.columns), F.lit(cells)).cast("int"))
+    copies = table.withColumn("_cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
+    return dealt.join(copies, [key, "_cell"], how).drop("_cell")
+
+
 def pairs_over_threshold(
     facts: DataFrame, left_weights: DataFrame, right_weights: DataFrame,
     left_key: str, right_key: str, value: str,
@@ -78,11 +93,11 @@ def pairs_over_threshold(
     the weight looked up for each half of the key.
 
     ``left_weights``/``right_weights`` are ``(key, weight)`` tables; facts whose
-    halves have no weight drop out. Two equi-joins and a residual filter.
+    halves have no weight drop out. Two lookups that split hot keys and a filter.
     """
     lw = left_weights.toDF(left_key, "_lw")
     rw = right_weights.toDF(right_key, "_rw")
-    joined = facts.join(lw, left_key).join(rw, right_key)
+    joined = keyed_lookup(keyed_lookup(facts, lw, left_key), rw, right_key)
     return joined.where(F.col(value) > F.col("_lw") + F.col("_rw")).drop("_lw", "_rw")
 
 

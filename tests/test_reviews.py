@@ -93,6 +93,17 @@ def test_cogroup_keeps_repeats_sorted(spark):
                    "b3": (["List(Pizza, Bars)"], [2.0, 4.0, 7.0])}
 
 
+def test_lookup_splits_a_key_that_holds_much_of_the_rows(spark):
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 5 < 2, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 50)).alias("k"))
+    table = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    got = RL.keyed_lookup(rows, table.hint("merge"), "k")
+    want = rows.join(table, "k")
+    assert sorted(map(tuple, got.select("id", "k", "n").collect())) == sorted(map(tuple, want.select("id", "k", "n").collect()))
+    # The rows of the hot key meet the table in every cell, none of which holds more than a small part.
+    cells = rows.where("k = 'hot'").groupBy(F.pmod(F.xxhash64("id", "k"), F.lit(RL.LOOKUP_CELLS))).count().collect()
+    assert len(cells) == RL.LOOKUP_CELLS and max(c["count"] for c in cells) < 100
+
+
 def test_pairs_over_threshold(spark):
     # The worked example: facts keyed by a pair, weights looked up per half.
     facts = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 3.0), ("b", "x", 9.0), ("c", "x", 99.0)],

@@ -3,9 +3,6 @@
 A text's words are its runs of ASCII letters, lowercased. A lexicon term of
 n words matches every run of n consecutive equal words; the score is the sum
 of the valences of all matches, and the label is the score's sign.
-
-Small lexicons are inlined as a literal map and looked up per n-gram inside
-the row (no shuffle). Larger ones go through :func:`score_by_join`.
 """
 
 from __future__ import annotations
@@ -14,77 +11,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_words
-from tessera.session import bounded_broadcast
-
-MAX_INLINE_TERMS = 5_000
-MAX_BROADCAST_TERMS = 5_000_000
 
 
 def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
-    """``(term, n_words, valence)``: trimmed, lowercased, non-empty terms; equal terms averaged."""
-    term = F.lower(F.regexp_replace("term", r"^\s+|\s+$", ""))
-    clean = lexicon.select(F.array_join(F.split(term, r"\s+"), " ").alias("term"), "valence").where(F.col("term") != "")
-    return clean.groupBy("term").agg(F.avg("valence").alias("valence")).withColumn(
-        "n_words", F.size(F.split("term", " ")))
-
+    """``(term_words, valence)``: trimmed, lowercased, non-empty terms as word lists; equal terms averaged."""
+    term = F.split(F.lower(F.regexp_replace("term", r"^\s+|\s+$", "")), r"\s+")
+    clean = lexicon.select(term.alias("term_words"), "valence").where(F.array_join("term_words", "") != "")
+    return clean.groupBy("term_words").agg(F.avg("valence").alias("valence"))
 
-def ngrams(words: Column, n: int) -> Column:
-    """All runs of ``n`` consecutive words joined by one space."""
-    grams = F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.array_join(F.slice(words, i, n), " "))
-    return F.when(F.size(words) >= n, grams).otherwise(F.array().cast("array<string>"))
 
+def text_scores(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """``(key, score)`` of the texts with at least one match.
 
-def score_words(words: Column, terms: dict[str, float]) -> Column:
-    """Score a lowercased word array with a literal lexicon; no terms give 0.0.
-
-    Single-word terms are looked up once per word in a literal map. A term of
-    n > 1 words is matched by comparing the n words at each position with its
-    words, so no n-gram strings are built.
+    Each word, with as many following words as the longest term has, is joined
+    to the terms that start with it. The work per text therefore does not grow
+    with the lexicon, and Spark picks the join by the lexicon's size.
     """
-    if not terms:
-        return F.lit(0.0)
-    single = {t: v for t, v in terms.items() if " " not in t}
-    total = F.lit(0.0)
-    if single:
-        lookup = F.create_map(*[x for t, v in sorted(single.items()) for x in (F.lit(t), F.lit(float(v)))])
-        total = F.aggregate(words, F.lit(0.0), lambda acc, w: acc + F.coalesce(F.element_at(lookup, w), F.lit(0.0)))
-    for term, value in sorted(terms.items()):
-        parts = term.split(" ")
-        if len(parts) < 2:
-            continue
-        n = len(parts)
-
-        def at(i, parts=parts):
-            hit = F.lit(True)
-            for j, p in enumerate(parts):
-                hit = hit & (F.get(words, i + (j - 1)) == F.lit(p))
-            return hit
-
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1)))
-        hits = F.size(F.filter(starts, lambda i: F.coalesce(at(i), F.lit(False))))
-        total = total + F.when(F.size(words) >= n, hits * F.lit(float(value))).otherwise(F.lit(0.0))
-    return total
-
-
-def score_inline(text: Column, terms: dict[str, float]) -> Column:
-    """Score a text with a literal lexicon map; 0.0 for a null text."""
-    return score_words(ascii_words(text), terms)
+    terms = normalized_lexicon(lexicon).withColumn("_word", F.get("term_words", F.lit(0)))
+    longest = terms.agg(F.max(F.size("term_words"))).scalar()
+    texts = df.select(key, ascii_words(F.col(text_col)).alias("_words"), F.coalesce(longest, F.lit(1)).alias("_longest"))
+    runs = F.transform("_words", lambda _, i: F.slice("_words", i + 1, F.col("_longest")))
+    starts = texts.select(key, F.explode(runs).alias("_run")).withColumn("_word", F.get("_run", F.lit(0)))
+    matches = starts.join(terms, "_word").where(F.slice("_run", 1, F.size("term_words")) == F.col("term_words"))
+    return matches.groupBy(key).agg(F.sum("valence").alias("score"))
 
 
 def label(score: Column) -> Column:
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
-
-
-def score_by_join(df: DataFrame, key: str, text_col: str, lexicon: DataFrame, max_words: int) -> DataFrame:
-    """``(key, score)`` for a lexicon too large to inline: n-grams joined to the lexicon.
-
-    The lexicon is broadcast when its size is within bounds, otherwise the
-    join shuffles on the n-gram. Rows with no match get 0.0 via a join back on
-    the unique ``key``.
-    """
-    words = ascii_words(F.col(text_col))
-    grams = F.flatten(F.array(*[ngrams(words, n) for n in range(1, max_words + 1)]))
-    exploded = df.select(key, F.explode(grams).alias("term"))
-    lex = bounded_broadcast(lexicon.select("term", "valence"), MAX_BROADCAST_TERMS)
-    sums = exploded.join(lex, "term").groupBy(key).agg(F.sum("valence").alias("score"))
-    return df.select(key).join(sums, key, "left").select(key, F.coalesce("score", F.lit(0.0)).alias("score"))

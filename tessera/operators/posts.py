@@ -8,20 +8,18 @@ batch DataFrame and on a streaming one. Only the operators that regroup rows
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import sentiment as S
 from tessera.functions.geo import post_lon_lat
-from tessera.functions.text import ENGLISH_STOP_WORDS, ascii_words, post_tokens, words
+from tessera.functions.text import ENGLISH_STOP_WORDS, post_tokens, words
 from tessera.functions.topics import DEFAULT_TAG, tag_expr
 from tessera.operators.graph import rank_within
-from tessera.session import collect_bounded
 
 VECTOR_WIDTH = 50
-MAX_VECTOR_WORDS = 2_000_000
-MAX_CENTRES = 10_000
-MAX_PHRASES = 10_000
 
 
 def with_location(posts: DataFrame) -> DataFrame:
@@ -54,21 +52,9 @@ def with_topic(df: DataFrame, rules: list[tuple[str, str]], default: str = DEFAU
 
 
 def with_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "feed_offset", text_col: str = "text") -> DataFrame:
-    """Adds ``score`` and ``sentiment``.
-
-    A lexicon of at most ``MAX_INLINE_TERMS`` terms is inlined into the
-    expression; a larger one is joined on n-grams (a shuffle on the post key).
-    """
-    lex = S.normalized_lexicon(lexicon)
-    rows = lex.limit(S.MAX_INLINE_TERMS + 1).collect()
-    if len(rows) <= S.MAX_INLINE_TERMS:
-        words = df.withColumn("_words", ascii_words(F.col(text_col)))
-        score = S.score_words(F.col("_words"), {r["term"]: r["valence"] for r in rows})
-        scored = words.withColumn("score", score).drop("_words")
-    else:
-        max_words = lex.agg(F.max("n_words")).first()[0]
-        scored = df.join(S.score_by_join(df, key, text_col, lex, max_words), key)
-    return scored.withColumn("sentiment", S.label(F.col("score")))
+    """Adds ``score`` (0.0 without a match) and ``sentiment``; ``key`` is unique per row."""
+    scored = df.join(S.text_scores(df, key, text_col, lexicon), key, "left")
+    return scored.withColumn("score", F.coalesce("score", F.lit(0.0))).withColumn("sentiment", S.label(F.col("score")))
 
 
 def usable_vectors(word_vectors: DataFrame, width: int = VECTOR_WIDTH, finite: bool = False) -> DataFrame:
@@ -86,28 +72,16 @@ def text_vectors(posts: DataFrame, word_vectors: DataFrame, width: int = VECTOR_
     Every occurrence counts; no known token gives ``width`` zeros. Vectors are
     summed element-wise with ``width`` plain ``sum`` aggregates, which run as a
     code-generated hash aggregate with map-side partial sums (one partial row
-    per post and task). When the vector table is small enough to broadcast,
-    tokens are exploded with their post kept even when it has none, so one
-    shuffle suffices; otherwise the token join is a shuffle join and posts
-    without known tokens are restored by a join on the unique post key.
+    per post and task). Posts without tokens stay in the join, so none has to
+    be restored afterwards.
     """
     vecs = usable_vectors(word_vectors, width).select(F.col("word").alias("_tok"), "vector")
-    n_vecs = vecs.limit(MAX_VECTOR_WORDS + 1).count()
     sums = [F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(width)]
-
-    def finish(agg: DataFrame) -> DataFrame:
-        n = F.coalesce(F.col("n_known"), F.lit(0))
-        mean = F.array(*[F.when(n > 0, F.col(f"_s{i}") / n).otherwise(F.lit(0.0)) for i in range(width)])
-        return agg.select(key, n.cast("int").alias("n_known"), mean.alias("vector"))
-
-    if n_vecs <= MAX_VECTOR_WORDS:
-        exploded = posts.select(key, F.explode_outer(tokens_col).alias("_tok"))
-        joined = exploded.join(F.broadcast(vecs), "_tok", "left")
-        agg = joined.groupBy(key).agg(F.count("vector").alias("n_known"), *sums)
-        return finish(agg)
-    exploded = posts.select(key, F.explode(tokens_col).alias("_tok"))
-    agg = exploded.join(vecs, "_tok").groupBy(key).agg(F.count("vector").alias("n_known"), *sums)
-    return finish(posts.select(key).join(agg, key, "left"))
+    tokens = posts.select(key, F.explode_outer(tokens_col).alias("_tok"))
+    agg = tokens.join(vecs, "_tok", "left").groupBy(key).agg(F.count("vector").alias("n_known"), *sums)
+    n = F.col("n_known")
+    mean = F.array(*[F.when(n > 0, F.col(f"_s{i}") / n).otherwise(F.lit(0.0)) for i in range(width)])
+    return agg.select(key, n.cast("int").alias("n_known"), mean.alias("vector"))
 
 
 def geo_text_features(posts: DataFrame, vectors: DataFrame, key: str = "feed_offset",
@@ -124,25 +98,25 @@ def geo_text_features(posts: DataFrame, vectors: DataFrame, key: str = "feed_off
     return joined.select(key, F.concat(place, "vector").alias("features"))
 
 
-def phrase_words(phrases: DataFrame, column: str = "phrase") -> list[list[str]]:
-    """Words of each tracked phrase, computed with the same rule as post text."""
-    rows = collect_bounded(phrases.select(words(F.col(column)).alias("w")), MAX_PHRASES, "tracked phrases")
-    return [list(r["w"]) for r in rows]
-
+def phrase_words(phrases: DataFrame, column: str = "phrase") -> DataFrame:
+    """``(wanted)``: the distinct word sets of tracked phrases, cut by the same rule as post text."""
+    return phrases.select(F.array_sort(F.array_distinct(words(F.col(column)))).alias("wanted")).distinct()
 
-def mentions_any(text: Column, phrases: list[list[str]]) -> Column:
-    """True when, for some phrase, every word of it is among the text's words."""
-    if not phrases:
-        return F.lit(False)
-    wanted = F.array(*[F.array(*[F.lit(w) for w in ws]).cast("array<string>") for ws in phrases])
-    # The one-element array binds the text's words, so they are extracted once and not for every phrase.
-    found = F.transform(F.array(words(text)), lambda tw: F.exists(wanted, lambda ws: F.forall(ws, lambda w: F.array_contains(tw, w))))
-    return F.get(found, F.lit(0))
 
+def keyword_posts(posts: DataFrame, phrases: DataFrame, langs: list[str] = ("en",), key: str = "feed_offset") -> DataFrame:
+    """Posts in ``langs`` whose text holds every word of some tracked phrase (see :func:`phrase_words`).
 
-def keyword_posts(posts: DataFrame, phrases: list[list[str]], langs: list[str] = ("en",)) -> DataFrame:
-    """Posts in ``langs`` mentioning any tracked phrase."""
-    return posts.where(F.col("lang").isin(list(langs)) & mentions_any(F.col("text"), phrases))
+    A phrase is looked up by its longest word only, and the posts holding that
+    word are then checked for the others, so the work per post does not grow
+    with the number of phrases. A phrase without words is held by every post.
+    """
+    longest = F.array_max(F.transform("wanted", lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))["w"]
+    tracked = phrases.select("wanted", F.coalesce(longest, F.lit("")).alias("_word"))
+    spoken = posts.where(F.col("lang").isin(list(langs))).withColumn("_words", words(F.col("text")))
+    said = spoken.select(key, F.explode(F.array_distinct(F.concat("_words", F.array(F.lit(""))))).alias("_word"))
+    hits = said.join(tracked, "_word").select(F.col(key).alias("_key"), "wanted")
+    holds_all = F.size(F.array_except("wanted", "_words")) == 0
+    return spoken.join(hits, (F.col(key) == F.col("_key")) & holds_all, "left_semi").drop("_words")
 
 
 def posts_in_box(posts: DataFrame, box=(-130.0, -20.0, 100.0, 50.0), langs: list[str] = ("en",)) -> DataFrame:
@@ -154,24 +128,24 @@ def posts_in_box(posts: DataFrame, box=(-130.0, -20.0, 100.0, 50.0), langs: list
 
 
 def nearest_centre(features: Column, centres: list[list[float]]) -> Column:
-    """Struct ``(distance, cluster)`` of the nearest centre (ties to the smaller number)."""
+    """Struct ``(distance, cluster)`` of the nearest centre (ties to the smaller number).
+
+    The centres are one constant of the plan, so its size does not grow with their number.
+    """
     if not centres:
         raise ValueError("at least one centre is needed")
-    cands = []
-    for i, c in enumerate(centres):
-        lit_c = F.array(*[F.lit(float(v)) for v in c])
-        sq = F.aggregate(F.zip_with(features, lit_c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-        cands.append(F.struct(F.sqrt(sq).alias("distance"), F.lit(i).alias("cluster")))
-    return F.array_min(F.array(*cands))
+    table = F.from_json(F.lit(json.dumps([[float(v) for v in c] for c in centres])), "array<array<double>>")
 
+    def measured(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(features, centre, lambda a, b: (a - b) * (a - b))
+        total = F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x)
+        return F.struct(F.sqrt(total).alias("distance"), number.alias("cluster"))
 
-def assign_clusters(points: DataFrame, centres: list[list[float]], features_col: str = "features") -> DataFrame:
-    """Adds ``cluster`` (int) and ``distance``: the nearest of the given centres.
+    return F.array_min(F.transform(table, measured))
 
-    Centres are model-sized (``k`` rows) and are inlined into the expression.
-    """
-    if len(centres) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
+
+def assign_clusters(points: DataFrame, centres: list[list[float]], features_col: str = "features") -> DataFrame:
+    """Adds ``cluster`` (int) and ``distance``: the nearest of the given centres."""
     best = nearest_centre(F.col(features_col), centres)
     return points.withColumn("_best", best).select(
         "*", F.col("_best.cluster").cast("int").alias("cluster"), F.col("_best.distance").alias("distance")).drop("_best")

@@ -82,11 +82,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small reference table to the driver, refusing unbounded ones."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is expected to be a small reference table")
-    return rows

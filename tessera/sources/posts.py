@@ -2,8 +2,10 @@
 
 Feed rows are ``(feed_offset, received_at, payload)``. A replayed delivery
 repeats an offset with the same payload, so each offset is kept once (with its
-earliest arrival). A payload counts as parsed when it is a single JSON object;
-arrays, scalars, empty and cut-off text are set aside for quarantine.
+earliest arrival). A payload counts as parsed when it is exactly one JSON object;
+arrays, scalars, empty or cut-off text, and objects followed by anything else are
+set aside for quarantine. A field of another type than declared reads as null and
+leaves the rest of its post intact.
 """
 
 from __future__ import annotations
@@ -30,20 +32,23 @@ MESSAGE_SCHEMA = T.StructType([
             T.StructField("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(_D)))),
         ])),
     ])),
-    T.StructField("_corrupt", _S),
 ])
 
 # The created_at text, e.g. 'Sun Mar 01 00:03:36 +0000 2026', after its weekday.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
-def decode(payload: Column) -> Column:
-    """The message struct; ``_corrupt`` is set when the payload is not a JSON object."""
-    return F.from_json(payload, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+def sealed_parse(payload: Column, seal: Column) -> Column:
+    """``[message, seal]`` when the payload is one JSON value; otherwise null or another list.
 
-
-def is_object(message: Column) -> Column:
-    return message.isNotNull() & message["_corrupt"].isNull()
+    A JSON reader stops after the first complete value and ignores what follows.
+    Reading the payload as the first item of a list that ends with a number
+    derived from the payload shows trailing text: it breaks the list, adds
+    items to it, or closes it before the number.
+    """
+    listed = F.concat(F.lit("["), payload, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    item = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("_seal", _L)])
+    return F.from_json(listed, T.ArrayType(item), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def created_time(created_at: Column) -> Column:
@@ -53,7 +58,10 @@ def created_time(created_at: Column) -> Column:
 
 def decoded_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with ``m`` (the message) and ``ok`` (payload is one JSON object)."""
-    return feed.withColumn("m", decode(F.col("payload"))).withColumn("ok", is_object(F.col("m")))
+    seal, parsed = F.xxhash64("payload"), F.col("_parsed")
+    one = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))["_seal"] == seal)
+    rows = feed.withColumn("_parsed", sealed_parse(F.col("payload"), seal))
+    return rows.withColumn("m", F.get(parsed, F.lit(0))).withColumn("ok", F.coalesce(one, F.lit(False))).drop("_parsed")
 
 
 def once_per_offset(rows: DataFrame) -> DataFrame:

@@ -278,7 +278,7 @@ def online_post_clusters(feed: DataFrame, word_vectors: DataFrame, root: str, ch
 # ---------------------------------------------------------------- relay
 
 
-def relay_handler(phrases: list[list[str]], langs, log_root: str, brokers: str | None = None,
+def relay_handler(phrases: DataFrame, langs, log_root: str, brokers: str | None = None,
                   topic: str | None = None) -> Callable[[DataFrame, int], None]:
     """Forward matching payloads unchanged with a null key; log what was sent per batch."""
 
@@ -296,7 +296,7 @@ def relay_handler(phrases: list[list[str]], langs, log_root: str, brokers: str |
     return handle
 
 
-def post_relay_stream(feed: DataFrame, phrases: list[list[str]], log_root: str, checkpoint: str, langs=("en",),
+def post_relay_stream(feed: DataFrame, phrases: DataFrame, log_root: str, checkpoint: str, langs=("en",),
                       brokers: str | None = None, topic: str | None = None, **kw) -> StreamingQuery:
     return start(feed, relay_handler(phrases, langs, log_root, brokers, topic), checkpoint, **kw)
 

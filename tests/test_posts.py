@@ -109,14 +109,44 @@ def test_sentiment_multiword_terms_and_duplicates(spark):
     assert got[5] == (0.0, "neutral")
 
 
-def test_sentiment_large_lexicon_takes_the_join_path(spark, monkeypatch):
-    from tessera.functions import sentiment as S
-
-    monkeypatch.setattr(S, "MAX_INLINE_TERMS", 1)
-    lex = spark.createDataFrame([("good", 2.0), ("not good", -3.0), ("bad", -1.0)], "term string, valence double")
-    df = spark.createDataFrame([(1, "Not good, not GOOD at all"), (2, None)], "feed_offset bigint, text string")
-    got = {r.feed_offset: r.score for r in O.with_sentiment(df, lex).collect()}
-    assert got == {1: pytest.approx(4.0 - 6.0), 2: 0.0}
+def test_long_rule_phrase_and_term_lists(spark):
+    n = 20_000
+    posts = spark.createDataFrame([(1, "en", "xterm19999y not seen"), (2, "en", "seen 7 here, term7 not"), (3, "en", "none"), (4, "en", None)],
+                                  "feed_offset bigint, lang string, text string")
+    tags = O.with_topic(posts, [(f"term{i:05d}", f"#{i}") for i in range(n)])
+    assert {r.feed_offset: r.tag for r in tags.collect()} == {1: "#19999", 2: "#corona", 3: "#corona", 4: "#corona"}
+    phrases = spark.range(n).select(F.concat(F.lit("here term"), F.col("id").cast("string")).alias("phrase"))
+    assert [r.feed_offset for r in O.keyword_posts(posts, O.phrase_words(phrases)).collect()] == [2]
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    lexicon = spark.range(n).select(F.concat(F.lit("z"), letters).alias("term"), F.lit(1.0).alias("valence")).union(
+        spark.createDataFrame([("not seen", -2.0), ("seen", 0.5)], "term string, valence double"))
+    scores = {r.feed_offset: r.score for r in O.with_sentiment(posts, lexicon).collect()}
+    assert scores == {1: -1.5, 2: 0.5, 3: 0.0, 4: 0.0}
+
+
+def test_topic_rule_without_characters_matches_every_text(spark):
+    df = spark.createDataFrame([(1, "river"), (2, "sea"), (3, None)], "feed_offset bigint, text string")
+    for rules in ([("river", "#r"), ("", "#any")], [("", "#any")]):
+        got = {r.feed_offset: r.tag for r in O.with_topic(df, rules).collect()}
+        assert got == {1: rules[0][1], 2: "#any", 3: "#corona"}
+
+
+# Payloads made up for the test: each with whether it is one JSON object, and its text.
+PAYLOADS = [
+    ('{"id":"5","text":"a"}', True, "a"), ('{"id":12.0,"text":"b"}', True, "b"), ('{"user":"bob","text":"c"}', True, "c"),
+    ('{"coordinates":[],"text":"d"}', True, "d"), (' {"text":"e"}\n', True, "e"), ("{}", True, None),
+    ('{"id":6} trailing', False, None), ('{"id":7}{"id":8}', False, None), ('{"id":7},{"id":8}', False, None),
+    ("{'id':9}", False, None), ('{"x":NaN}', False, None), ('{"id":1}]', False, None), ('{"id":3}, 5], [', False, None),
+    ('{"id":1', False, None), ('[{"id":1}]', False, None), ("null", False, None), ("5", False, None), ("", False, None),
+    (None, False, None),
+]
+
+
+def test_payload_is_exactly_one_object_and_mistyped_fields_read_as_null(spark):
+    posts, quarantined = split_feed(feed(spark, [(i, i, p) for i, (p, _, _) in enumerate(PAYLOADS)]))
+    assert {r.feed_offset: r.text for r in posts.collect()} == {i: t for i, (_, ok, t) in enumerate(PAYLOADS) if ok}
+    assert {r.feed_offset for r in quarantined.collect()} == {i for i, (_, ok, _) in enumerate(PAYLOADS) if not ok}
+    assert {r.post_id for r in posts.where("feed_offset < 4").collect()} == {None}
 
 
 def test_text_vectors_mean_of_known_tokens(spark):
@@ -134,7 +164,7 @@ def test_keyword_and_box_filters(spark):
             (3, 3, msg(3, "fest river", lang="fr", point=[10.0, 10.0])), (4, 4, msg(4, "fest river", point=[101.0, 10.0])),
             (5, 5, msg(5, "fest river"))]
     posts, _ = split_feed(feed(spark, rows))
-    kept = sorted(r.feed_offset for r in O.keyword_posts(posts, [["river", "fest"]]).collect())
+    kept = sorted(r.feed_offset for r in O.keyword_posts(posts, spark.createDataFrame([(["river", "fest"],)], "wanted array<string>")).collect())
     assert kept == [1, 4, 5]
     boxed = sorted(r.feed_offset for r in O.posts_in_box(posts).collect())
     assert boxed == [1, 2]

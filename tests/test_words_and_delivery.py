@@ -9,16 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tfidf_tokens, words
-from tessera.operators.posts import mentions_any
+from tessera.operators.posts import keyword_posts, phrase_words
 from tessera.streaming import sinks
 
 
 def test_words_are_cut_before_they_are_lowercased(spark):
-    row = spark.range(1).select(words(F.lit("İstanbul Nights")).alias("w"), tfidf_tokens(F.lit("İstanbul Nights")).alias("t"),
-                                mentions_any(F.lit("İstanbul Nights"), [["stanbul"]]).alias("part"),
-                                mentions_any(F.lit("İstanbul Nights"), [["stanbul"], ["nights"]]).alias("whole")).first()
+    row = spark.range(1).select(words(F.lit("İstanbul Nights")).alias("w"), tfidf_tokens(F.lit("İstanbul Nights")).alias("t")).first()
     assert row["w"] == row["t"] == ["i̇stanbul", "nights"]
-    assert (row["part"], row["whole"]) == (False, True)
+    post = spark.createDataFrame([(1, "en", "İstanbul Nights")], "feed_offset bigint, lang string, text string")
+
+    def mentions(*phrases: str) -> bool:
+        tracked = phrase_words(spark.createDataFrame([(p,) for p in phrases], "phrase string"))
+        return keyword_posts(post, tracked).count() == 1
+
+    assert not mentions("stanbul")
+    assert mentions("stanbul", "nights")
 
 
 def test_refused_documents_are_sent_again(monkeypatch):

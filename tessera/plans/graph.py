@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import parse_mdy
 from tessera.operators import graph as G
 from tessera.operators import profiles as P
 from tessera.sources.pair_lists import pair_list_line, read_pair_lists
-from tessera.sources.tables import read_table
+from tessera.sources.tables import SCHEMAS, read_table
 from tessera.sources.text_io import key_value_line, write_lines
 
 # Year the friend-age reports use unless told otherwise.
@@ -149,6 +150,32 @@ def profile_field_index(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def write_friend_lists(spark: SparkSession, friend_lists_path: str, output_path: str) -> DataFrame:
+    """Job: write the typed friend lists as a table, and lines with rejected tokens under ``<output>_rejected``.
+
+    Returns the table read back.
+    """
+    raw = spark.read.schema("user_id bigint, friends string").parquet(friend_lists_path)
+    parsed = G.parse_friend_lists(raw)
+    parsed.where(F.col("n_rejected") > 0).select("user_id", "rejected").write.mode("overwrite").parquet(output_path + "_rejected")
+    parsed.select("user_id", "friends", "n_rejected").write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
+def write_profiles(spark: SparkSession, members_path: str, output_path: str) -> DataFrame:
+    """Job: write typed profiles, and the members whose birth date does not parse under ``<output>_bad_birth_dates``.
+
+    Every member is in the profile table, where a bad date is null and so stays
+    out of age results; the quarantine keeps the date as it was written.
+    Returns the table read back.
+    """
+    members = spark.read.schema(SCHEMAS["members"]).parquet(members_path)
+    bad = members.where(parse_mdy(F.col("dob")).isNull())
+    bad.select("user_id", "dob").write.mode("overwrite").parquet(output_path + "_bad_birth_dates")
+    P.parse_profiles(members).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def write_mutual_friend_lists(spark: SparkSession, friend_lists_path: str, output_path: str) -> DataFrame:
     """Job: parse friend lines, write one ``a,b<TAB>id id `` line per pair.
 

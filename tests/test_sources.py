@@ -235,3 +235,19 @@ def test_rating_load_job_quarantines_and_upserts(spark, tmp_path):
     merged = load_ratings_job(spark, str(second), str(tmp_path / "t1"), str(tmp_path / "t2"))
     assert sorted((r.user_id, r.movie_id, r.rating) for r in merged.collect()) == \
         [(1, 10, 1.0), (1, 11, 2.5), (3, 12, 3.5)]
+
+
+def test_friend_list_and_profile_jobs_keep_what_they_reject(spark, tmp_path):
+    lists, members = str(tmp_path / "lists"), str(tmp_path / "members")
+    spark.createDataFrame([(1, "2,x,3"), (2, "1")], "user_id bigint, friends string").write.parquet(lists)
+    table = GP.write_friend_lists(spark, lists, str(tmp_path / "typed"))
+    assert {r.user_id: (list(r.friends), r.n_rejected) for r in table.collect()} == {1: ([2, 3], 1), 2: ([1], 0)}
+    rejected = spark.read.parquet(str(tmp_path / "typed_rejected")).collect()
+    assert [(r.user_id, list(r.rejected)) for r in rejected] == [(1, ["x"])]
+    # Birth dates made up for the test: a real one, an impossible one and none.
+    rows = spark.createDataFrame([(1, "2/29/2000"), (2, "2/30/2000"), (3, None)], "user_id bigint, dob string")
+    rows.write.parquet(members)
+    profiles = GP.write_profiles(spark, members, str(tmp_path / "profiles"))
+    assert {r.user_id: r.dob_ok for r in profiles.collect()} == {1: True, 2: False, 3: False}
+    bad = spark.read.parquet(str(tmp_path / "profiles_bad_birth_dates")).collect()
+    assert {r.user_id: r.dob for r in bad} == {2: "2/30/2000", 3: None}

@@ -4,7 +4,7 @@ Every round hangs each node on the smallest node known near it, first among larg
 neighbours and then among smaller ones, until only stars remain; chains shrink
 geometrically. Minima are aggregated before the shuffle and joined back, so a node
 with very many links is never gathered in one task, and nothing goes to the driver
-but one checksum a round.
+but one yes or no a round.
 """
 
 from __future__ import annotations
@@ -23,24 +23,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links")
-    before = None
-    while (now := _checksum(edges)) != before:
-        before = now
+    while not _only_stars(edges):
         edges = saved(_small_star(_large_star(edges)), "stars")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
-def _checksum(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-    return tuple(row)
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other at most, and none on a node that hangs itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return nodes.where("hangs > 1 or (hangs = 1 and holds = 1)").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
     return (both.join(least, F.col("a") == F.col("node"))
-            .where("b > a").select(F.col("b").alias("a"), F.least("near", "node").alias("b")).distinct())
+            .where("b > a").select(F.col("b").alias("a"), F.least("near", "node").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

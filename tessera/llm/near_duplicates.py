@@ -129,7 +129,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, hu
     central = buckets.groupBy("id").agg(F.sum("mates").alias("degree"))
     known = central.join(classes.select("id", "n_shingles", *PARITY), "id").withColumn("component", F.col("id"))
     buckets = saved(buckets.drop("mates").join(known, "id"), "buckets")
-    links = None
+    components = None
     for step in range(hub_rounds + 1):
         if buckets.isEmpty():
             break
@@ -142,14 +142,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, hu
         pairs = (buckets.join(other, "key").where("component <> component2").where(_may_link(percent))
                  .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
         found = saved(_confirmed(saved(pairs, "pairs"), docs, width, percent), "links")
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
+        if components is not None:  # what is known to belong together needs no more than its stars
+            found = found.union(components)
+        components = connected_components(found)
         if step < hub_rounds:
             moved = (buckets.join(components, F.col("id") == F.col("node"), "left")
                      .select("key", "degree", "id", "n_shingles", F.coalesce(components["component"], "id").alias("component"), *PARITY))
             apart = moved.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
             buckets = saved(moved.join(apart.select("key"), "key"), "buckets")
-    if links is not None:
+    if components is not None:
         classes = (classes.join(components, F.col("id") == F.col("node"), "left")
                    .select(*digest, F.coalesce("component", "id").alias("component")))
     else:

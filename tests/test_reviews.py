@@ -130,3 +130,15 @@ def test_global_row_number_is_gap_free(spark):
     want = sorted(((v, i) for v, i in ((i % 37, i) for i in range(1000))), key=lambda t: (-t[0], t[1]))
     assert [(v, i) for _, v, i in got] == want
     assert [r for r, _, _ in got] == list(range(1, 1001))
+
+
+def test_rating_report_counts_a_business_once_in_totals(spark):
+    # Made-up businesses: two categories (one repeated), none, and one without reviews.
+    places = spark.createDataFrame([
+        ("a", "1 Elm Ct\nMadison, WI 1", "List(Bars, Pizza, Bars)"), ("a", "1 Elm Ct\nMadison, WI 1", "List(Bars, Pizza, Bars)"),
+        ("b", "2 Oak\nMadison, WI 1", "List()"), ("c", "nowhere", "Bars")], "business_id string, full_address string, categories string")
+    clean = spark.createDataFrame([("a", 5.0), ("a", 2.0), ("b", 2.0)], "business_id string, stars double")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in R.rating_report(places, clean).collect()}
+    assert got == {
+        ("category", "WI", "Bars"): (1, 2, 3.5), ("category", "WI", "Pizza"): (1, 2, 3.5), ("category", None, "Bars"): (1, 0, None),
+        ("state", "WI", None): (2, 3, 3.0), ("state", None, None): (1, 0, None), ("all", None, None): (3, 3, 3.0)}

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import parse_mdy
 from tessera.operators import graph as G
 from tessera.operators import profiles as P
+from tessera.session import scratch_path
 from tessera.sources.pair_lists import pair_list_line, read_pair_lists
-from tessera.sources.tables import SCHEMAS, read_table
+from tessera.sources.tables import SCHEMAS, read_table, table_path
 from tessera.sources.text_io import key_value_line, write_lines
 
 # Year the friend-age reports use unless told otherwise.
@@ -147,9 +148,32 @@ def profile_field_index(spark: SparkSession, folder: str) -> DataFrame:
     return P.field_value_index(read_table(spark, folder, "members"))
 
 
+def social_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load profiles and friend lists into typed tables; returns every value set aside, with its reason."""
+    return load_social_tables(spark, table_path(folder, "members"), table_path(folder, "friend_lists"),
+                              scratch_path(spark, "social-tables"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def load_social_tables(spark: SparkSession, members_path: str, friend_lists_path: str, output_path: str) -> DataFrame:
+    """Job: write ``profiles``, ``friend_lists`` and ``set_aside`` tables under ``output_path``.
+
+    Set aside are birth dates that do not parse and friend-list pieces that are
+    not ids, as ``(user_id, reason, value)``. The profile or line itself stays in
+    its table without them. Returns the set-aside table read back.
+    """
+    members = spark.read.schema(SCHEMAS["members"]).parquet(members_path)
+    lists = G.parse_friend_lists(spark.read.schema(SCHEMAS["friend_lists"]).parquet(friend_lists_path))
+    P.parse_profiles(members).write.mode("overwrite").parquet(f"{output_path}/profiles")
+    lists.select("user_id", "friends", "n_rejected").write.mode("overwrite").parquet(f"{output_path}/friend_lists")
+    dates = members.where(parse_mdy(F.col("dob")).isNull()).select("user_id", F.lit("bad_birth_date").alias("reason"), F.col("dob").alias("value"))
+    ids = lists.select("user_id", F.lit("bad_friend_id").alias("reason"), F.explode("rejected").alias("value"))
+    dates.union(ids).write.mode("overwrite").parquet(f"{output_path}/set_aside")
+    return spark.read.parquet(f"{output_path}/set_aside")
+
+
 def write_friend_lists(spark: SparkSession, friend_lists_path: str, output_path: str) -> DataFrame:
     """Job: write the typed friend lists as a table, and lines with rejected tokens under ``<output>_rejected``.
 
@@ -374,6 +398,14 @@ SELECT user_id, first_name, last_name, address, city, state, zip_code, country,
 FROM members
 """
 
+SOCIAL_TABLES_LOAD_SQL = rf"""
+SELECT user_id, 'bad_birth_date' AS reason, dob AS value FROM members WHERE ({_BIRTH_SQL}) IS NULL
+UNION ALL
+SELECT user_id, 'bad_friend_id', t FROM (
+  SELECT user_id, regexp_replace(unnest(string_split(coalesce(friends, ''), ',')), '^\s+|\s+$', '', 'g') AS t FROM friend_lists)
+WHERE t <> '' AND NOT (regexp_full_match(t, '[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL)
+"""
+
 MEMBER_AGES_SQL = f"SELECT user_id, CAST({AS_OF_YEAR} - year({_BIRTH_SQL}) AS INTEGER) AS age FROM members"
 
 _AVG_AGE_SQL = f"""

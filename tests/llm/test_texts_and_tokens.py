@@ -77,6 +77,21 @@ def test_license_lines_are_told_from_similar_ones(spark):
     assert {(r["doc_id"], r["license"], r["line"]) for r in license_declarations(docs).collect()} == {(1, "MIT", 1), (1, "CC-BY-NC-4.0", 2)}
 
 
+def test_licenses_are_found_within_lines_and_across_them(spark):
+    notices = {
+        "Apache-2.0": "word " * 200 + "Licensed under the Apache License, Version 2.0. " + "more " * 100,
+        "MIT": "// Permission is hereby granted, free of charge, to any\n// person obtaining a copy of this software and\n// associated documentation files (the",
+        "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+                   "the Free Software Foundation; either version 2 of the License, or",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."}
+    texts = [*notices.values(), "MIT License\n\nCopyright", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "We compared the MIT License with others."]
+    docs = spark.createDataFrame([(i, "Title\n" + t) for i, t in enumerate(texts)], "doc_id long, text string")
+    expected = [(i, name, 1) for i, name in enumerate(notices)] + [(6, "MIT", 1), (7, "Apache-2.0", 1), (7, "MIT", 1)]
+    assert sorted((r["doc_id"], r["license"], r["line"]) for r in license_declarations(docs).collect()) == expected
+
+
 def test_lexicon_tolerates_one_edit():
     texts = ["grumble grumbel grmble grunble rumble", "", "snorting snort GRUMBLE"]
     text, at, term, edits = (x.tolist() for x in find_terms(texts, compile_lexicon(["grumble", "snor*"])))

@@ -25,9 +25,10 @@ from tessera.llm.store import saved
 from tessera.llm.wordhash import WordHasher
 
 SAMPLE_PER_CLASS = 4000
-LEXICON_TERMS = 400
 SHORTEST, LONGEST = 4, 12
 LEAST_DOCS = 5
+# Chance alone gives a term this much evidence, in natural logarithms, less than once in a million times.
+LEAST_EVIDENCE = 14
 WINDOW_CHARS = 160
 BLOCK_CHARS = 4_000_000
 FEATURES = 5
@@ -246,12 +247,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
         yield pd.DataFrame({"term": terms, "toxic": [sides[1][t] for t in terms], "clean": 0})
         yield pd.DataFrame({"term": list(sides[0]), "toxic": 0, "clean": list(sides[0].values())})
 
+    # Chernoff's bound on so many toxic documents among those with the term. How many it takes does not grow with the
+    # other toxic documents, so rare languages and kinds of abuse get terms too.
+    both, share = F.col("a") + F.col("b"), n_toxic / max(n_toxic + n_clean, 1)
+    evidence = (F.col("a") * F.log(F.col("a") / (both * share))
+                + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (both * (1 - share)))).otherwise(0))
     sums = texts.mapInPandas(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
     odds = F.log((F.col("a") + 0.5) / (n_toxic + 1)) - F.log((F.col("b") + 0.5) / (n_clean + 1))
-    telling = (sums.where((F.col("a") >= max(LEAST_DOCS, 0.03 * n_toxic)) & (odds / F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5)) >= 2.6))
-               .where(odds >= 2.5).orderBy(F.desc("a"), "term").limit(LEXICON_TERMS * LONGEST))
+    telling = sums.where((F.col("a") >= LEAST_DOCS) & (odds >= 2.5)).where(evidence >= LEAST_EVIDENCE)
     terms, weights = _choose_terms([tuple(r) for r in telling.collect()], n_toxic, n_clean)
-    terms, weights = terms[:LEXICON_TERMS], weights[:LEXICON_TERMS]
     automaton = compile_lexicon(terms)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -113,3 +113,14 @@ def test_toxicity_on_held_out_documents(spark):
     got = {r["doc_id"]: r["s"] >= 0.5 for r in docs.select("doc_id", score("text").alias("s")).collect()}
     assert all(got[i] == (i % 5 == 0) for i in range(400, 600)) and not got[1000] and not got[1001]
     assert toxicity_score(fit_toxicity(docs, labels.limit(0)))("text") is not None
+
+
+def test_rare_toxic_words_are_learned_beside_many_others(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(1830):
+        insult = "" if i % 3 else "zanquete" if i % 120 == 0 else "grumble"
+        rows.append((i, " ".join([*(f"w{rng.randrange(3000)}" for _ in range(20)), insult]), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity_score(fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")))
+    assert [r["p"] for r in docs.orderBy("doc_id").select((score("text") >= 0.5).cast("int").alias("p")).collect()] == [r[2] for r in rows]

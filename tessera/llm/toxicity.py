@@ -11,6 +11,7 @@ logistic model turns a document's windows into a probability.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ LEAST_EVIDENCE = 14
 WINDOW_CHARS = 160
 BLOCK_CHARS = 4_000_000
 FEATURES = 5
+_WORD = re.compile(r"[^\W_]+")
 
 
 @dataclass
@@ -53,15 +55,18 @@ def _character_classes(letters: str) -> np.ndarray:
 def compile_lexicon(terms: list[str], shortest_edited: int = 5) -> Automaton:
     """The automaton that accepts each term with at most one inserted, missing or changed character.
 
-    A term ending in ``*`` is a stem that accepts any ending and is matched exactly, as are terms shorter than
-    ``shortest_edited``. The first letter must be right. Where terms tie, fewer edits and then the earlier term win.
+    A term ending in ``*`` is a stem that accepts any ending; if it is misspelled before one, its last letter must be
+    right, as the ending could not be told from it otherwise. Terms shorter than ``shortest_edited``, and those ending
+    in ``$``, are matched exactly. The first letter may be changed or follow another, but not be missing: that mostly
+    makes a different word. Where terms tie, fewer edits and then the earlier term win.
     """
     trie: list[dict[str, int]] = [{}]
     finals: dict[int, tuple[int, bool, int]] = {}
     slack = [0]
     for no, term in enumerate(terms):
-        stem = term.rstrip("*")
-        most, node = int(stem == term and len(stem) >= shortest_edited), 0
+        stem = term.rstrip("*$")
+        most, node = int(not term.endswith("$") and len(stem) >= shortest_edited), 0
+        slack[0] = max(slack[0], most)
         for c in stem:
             if c not in trie[node]:
                 trie[node][c] = len(trie)
@@ -69,7 +74,7 @@ def compile_lexicon(terms: list[str], shortest_edited: int = 5) -> Automaton:
                 slack.append(0)
             node = trie[node][c]
             slack[node] = max(slack[node], most)
-        finals.setdefault(node, (no, stem != term, most))
+        finals.setdefault(node, (no, term.endswith("*"), most))
     letters = "".join(sorted({c for node in trie for c in node}))
 
     def closed(states: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
@@ -82,9 +87,16 @@ def compile_lexicon(terms: list[str], shortest_edited: int = 5) -> Automaton:
             return states
         out = set()
         for node, edits in states:
+            # Two stands for a stem that was read with one edit: what follows is its ending.
+            if edits == 2:
+                out.add((node, 2))
+                continue
             if c in trie[node] and edits <= slack[trie[node][c]]:
-                out.add((trie[node][c], edits))
-            if node and not edits and slack[node]:
+                child = trie[node][c]
+                out.add((child, edits))
+                if edits and child in finals and finals[child][1] and finals[child][2]:
+                    out.add((child, 2))
+            if not edits and slack[node]:
                 out.add((node, 1))
                 out |= {(child, 1) for child in trie[node].values() if slack[child]}
         return closed(out)
@@ -103,7 +115,7 @@ def compile_lexicon(terms: list[str], shortest_edited: int = 5) -> Automaton:
         rows[names[states]] = row
     term, edits = np.full(len(names), -1, np.int32), np.zeros(len(names), np.int8)
     for states, no in names.items():
-        ends = [(e, finals[node][0]) for node, e in states if node in finals and e <= finals[node][2]]
+        ends = [(min(e, 1), finals[node][0]) for node, e in states if node in finals and min(e, 1) <= finals[node][2]]
         if ends:
             edits[no], term[no] = min(ends)
     return Automaton(_character_classes(letters), np.array([rows[i] for i in range(len(names))], np.int32), term, edits)
@@ -153,6 +165,8 @@ def document_features(texts: list[str], automaton: Automaton, weights: np.ndarra
         near: list[tuple[int, int, float]] = []
         for i, at, term, edits in zip(*(x.tolist() for x in find_terms(texts[first:last], automaton))):
             row, weight = out[first + i], float(weights[term])
+            if not weight:
+                continue
             if _quoted(texts[first + i], at):
                 row[3] += weight
                 continue
@@ -181,7 +195,7 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
 
 @dataclass
 class ToxicityModel:
-    """Terms with their weights and the coefficients of the document features."""
+    """Terms with their weights, 0 for words that only resemble one, and the coefficients of the document features."""
 
     terms: list[str]
     weights: np.ndarray
@@ -256,6 +270,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     odds = F.log((F.col("a") + 0.5) / (n_toxic + 1)) - F.log((F.col("b") + 0.5) / (n_clean + 1))
     telling = sums.where((F.col("a") >= LEAST_DOCS) & (odds >= 2.5)).where(evidence >= LEAST_EVIDENCE)
     terms, weights = _choose_terms([tuple(r) for r in telling.collect()], n_toxic, n_clean)
+    spelled = compile_lexicon(terms)
+
+    def misread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            seen = set()
+            for i, at, _, edits in zip(*(x.tolist() for x in find_terms(frame["text"].tolist(), spelled))):
+                if edits:
+                    seen.add((i, _WORD.match(frame["text"].iat[i], at).group().lower()))
+            yield pd.DataFrame([(word, frame["toxic"].iat[i]) for i, word in seen], columns=["word", "toxic"])
+
+    # Words one edit from a term that clean texts use as readily as toxic ones are words of their own, such as "closer".
+    ordinary = (texts.mapInPandas(misread, "word string, toxic int").groupBy("word")
+                .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where(odds <= 0).orderBy("word"))
+    known = [r["word"] + "$" for r in ordinary.collect()]
+    terms, weights = terms + known, np.concatenate([weights, np.zeros(len(known))])
     automaton = compile_lexicon(terms)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -98,6 +98,16 @@ def test_lexicon_tolerates_one_edit():
     assert list(zip(text, at, term, edits)) == [(0, 0, 0, 0), (0, 16, 0, 1), (0, 23, 0, 1), (2, 0, 1, 0), (2, 9, 1, 0), (2, 15, 0, 0)]
 
 
+def test_misspelled_stems_keep_their_ending():
+    # Made-up misspellings.
+    texts = ["idiots idiiots idlotic ldiots idiot idiott idio idioms diots", "closer loser losser"]
+    text, at, term, edits = (x.tolist() for x in find_terms(texts, compile_lexicon(["idiot*", "loser", "closer$"])))
+    words = [texts[i][a:].split()[0] for i, a in zip(text, at)]
+    assert list(zip(words, term, edits)) == [
+        ("idiots", 0, 0), ("idiiots", 0, 1), ("idlotic", 0, 1), ("ldiots", 0, 1), ("idiot", 0, 0), ("idiott", 0, 0), ("idio", 0, 1),
+        ("closer", 2, 0), ("loser", 1, 0), ("losser", 1, 1)]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     rows, marks = [], []

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.store import saved
 
-MASKS = ("11011011", "10110111")
+# Together they hit 13 words with any two of them substituted, and 8 words with any one.
+MASKS = ("01011111", "10101111", "11110110", "11111001")
 SEEDS_PER_PASS = 1_000_000
 
 
@@ -30,9 +31,10 @@ def _seeds(masks: tuple[str, ...]) -> Column:
                      for m, mask in enumerate(masks)))
 
 
-def _positions(masks: tuple[str, ...]) -> Column:
-    span = max(map(len, masks))
-    return F.explode(F.when(F.size("words") >= span, F.sequence(F.lit(0), F.size("words") - span)))
+def _positions(masks: tuple[str, ...], beyond: int = 0) -> Column:
+    """Where a mask can lie, with up to ``beyond`` of its places before the first word or after the last."""
+    span = max(map(len, masks)) - beyond
+    return F.explode(F.when(F.size("words") >= span, F.sequence(F.lit(-beyond), F.size("words") - span)))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_equal: int = 11,
@@ -55,7 +57,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     # However large the benchmark is, each pass broadcasts a bounded part of its seeds.
     passes = seeds.count() // SEEDS_PER_PASS + 1
     text = docs.where("doc_id is not null").select("doc_id", _words("text").alias("words"))
-    places = (text.select("doc_id", "words", _positions(masks).alias("at"))
+    places = (text.select("doc_id", "words", _positions(masks, beyond=1).alias("at"))
               .select("doc_id", "words", "at", F.explode(_seeds(masks)).alias("seed")))
     start = F.col("at") - F.col("item_at")
     found = [

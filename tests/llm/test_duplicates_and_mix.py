@@ -110,3 +110,13 @@ def test_benchmark_passages_survive_substitutions(spark):
                                       "item_id long, text string, doc_id int")
     found = {(r["doc_id"], r["item_id"], r["start"], r["n_equal"]) for r in benchmark_overlaps(spark.createDataFrame(docs, DOCS), benchmark).collect()}
     assert found == {(2, 7, 50, 36), (4, 7, -20, 20)}
+
+
+def test_every_placement_of_substitutions_is_found(spark):
+    long, short = [f"long{i}" for i in range(13)], [f"short{i}" for i in range(8)]
+    texts = [["x" if i in (a, b) else w for i, w in enumerate(long)] for a in range(13) for b in range(a)]
+    texts += [["x" if i == a else w for i, w in enumerate(short)] for a in range(8)] + [short[1:], short[:-1]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"], r["n_equal"]) for r in benchmark_overlaps(docs, benchmark).collect())
+    assert found == [(i, 1, 11) if i < 78 else (i, 2, 7) for i in range(len(texts))]

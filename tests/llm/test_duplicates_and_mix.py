@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from tessera.llm.components import connected_components
 from tessera.llm.decontamination import benchmark_overlaps
 from tessera.llm.near_duplicates import near_duplicate_groups
@@ -120,3 +121,10 @@ def test_every_placement_of_substitutions_is_found(spark):
     benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
     found = sorted((r["doc_id"], r["item_id"], r["n_equal"]) for r in benchmark_overlaps(docs, benchmark).collect())
     assert found == [(i, 1, 11) if i < 78 else (i, 2, 7) for i in range(len(texts))]
+
+
+def test_repeated_rows_are_kept_once(spark):
+    rng = random.Random(10)
+    first, second = (" ".join(_sentence(rng, 60)) for _ in range(2))
+    docs = spark.createDataFrame([(1, first), (1, first), (2, first), (None, second), (None, second)], "doc_id long, text string")
+    assert sorted(map(str, drop_near_copies(spark, docs, "").collect())) == sorted(map(str, [*docs.where("doc_id = 1").limit(1).collect(), *docs.where("doc_id is null").limit(1).collect()]))

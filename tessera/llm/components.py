@@ -2,9 +2,9 @@
 
 Every round hangs each node on the smallest node known near it, first among larger
 neighbours and then among smaller ones, until only stars remain; chains shrink
-geometrically. Minima are aggregated before the shuffle and joined back, so a node
-with very many links is never gathered in one task, and nothing goes to the driver
-but one yes or no a round.
+geometrically. Minima are aggregated before the shuffle and looked up with each node's
+links dealt over several tasks, so a node with very many links is never gathered in
+one task, and nothing goes to the driver but one yes or no a round.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.store import saved
+from tessera.operators.relational import keyed_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,12 +40,11 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-    return (both.join(least, F.col("a") == F.col("node"))
-            .where("b > a").select(F.col("b").alias("a"), F.least("near", "node").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("near"))
+    return keyed_lookup(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.least("near", "a").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-    moved = edges.join(least, F.col("a") == F.col("node")).where("b > near").select(F.col("b").alias("a"), F.col("near").alias("b"))
-    return moved.union(least.select("node", "near")).distinct()
+    least = edges.groupBy("a").agg(F.min("b").alias("near"))
+    moved = keyed_lookup(edges, least, "a").where("b > near").select(F.col("b").alias("a"), F.col("near").alias("b"))
+    return moved.union(least).distinct()

@@ -8,13 +8,16 @@ once in 1,800. Candidates are verified on the full shingle sets.
 Documents with equal sets are one class from the start. Within a table's bucket every
 class is first compared with one member, the hub, which joins nearly all true groups
 at linear cost; only classes that are still in different components are then compared
-pair by pair, so no link between components is lost and no group is expanded into all
-its pairs. Before a pair is formed, 512 parity bits of either set give a lower bound on
-how many shingles differ, which rules out most pairs without a chance of a false miss.
+with each other, so no link between components is lost and no group is expanded into
+all its pairs. These meet by table and size, as linked sets are of similar size, and a
+pair is formed in the first table that it shares, not in each. Before that, 512 parity
+bits of either set give a lower bound on how many shingles differ, which rules out most
+pairs without a chance of a false miss.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +32,7 @@ from tessera.llm.wordhash import WordHasher, mix
 BANDS = 8
 ROWS = 2
 PARITY = [f"parity{i}" for i in range(8)]
+TEXT_CELLS = 16
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_IDS = mix(np.arange(101, 101 + 2 * BANDS, dtype=np.uint64))
 
@@ -69,8 +73,11 @@ def set_signatures(docs: DataFrame, width: int) -> DataFrame:
              "bands_left array<long>, bands_right array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity; ``texts(id, text)`` holds them.
+
+    The pairs of one text are dealt over cells, and a text is copied only to the cells that need it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
@@ -86,10 +93,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    dealt = pairs.withColumn("cell", F.pmod(F.xxhash64("a", "b"), F.lit(TEXT_CELLS)))
+    for side in ("a", "b"):
+        needed = dealt.select(F.col(side).alias("id"), "cell").distinct()
+        copies = texts.join(needed, "id").toDF(side, f"text_{side}", "cell")
+        dealt = dealt.join(copies, [side, "cell"])
+    return dealt.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def _outside(step: int) -> Column:
@@ -104,6 +113,28 @@ def _may_link(percent: int) -> Column:
     return (F.greatest(F.abs(F.col("n_shingles") - F.col("n2")), differing) * (100 + percent) <= total * (100 - percent))
 
 
+def _other(rows: DataFrame) -> DataFrame:
+    """Rows as the second side of a pair."""
+    second = {"id": "id2", "n_shingles": "n2", "component": "component2", **{p: f"{p}_2" for p in PARITY}, "l": "l2", "r": "r2"}
+    return rows.withColumnsRenamed(second)
+
+
+def _apart(buckets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that may link and are not yet in one component, once each.
+
+    Sizes are classed by powers of 100 / percent: linked sets lie in one class or in two that adjoin. The smaller set
+    of a pair waits in its class, where the larger one looks, as it does in the class below its own.
+    """
+    rows = buckets.drop("degree").join(classes.select("id", "l", "r"), "id")
+    size = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent + 1e-9)).cast("long")
+    smaller = rows.withColumn("size", size)
+    larger = _other(rows.withColumn("size", F.explode(F.array(size, size - 1))))
+    first = lambda x, y: F.get(F.array_intersect(x, y), F.lit(0))
+    once = F.col("key") == F.xxhash64(first("l", "l2"), first("r", "r2"))
+    return (smaller.join(larger, ["key", "size"])
+            .where("component <> component2 and (n_shingles < n2 or (n_shingles = n2 and id < id2))").where(_may_link(percent)).where(once))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, hub_rounds: int = 2) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs(doc_id, text, ...)``.
 
@@ -129,19 +160,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, hu
     central = buckets.groupBy("id").agg(F.sum("mates").alias("degree"))
     known = central.join(classes.select("id", "n_shingles", *PARITY), "id").withColumn("component", F.col("id"))
     buckets = saved(buckets.drop("mates").join(known, "id"), "buckets")
+    texts = saved(docs.withColumnRenamed("doc_id", "id").join(buckets.select("id").distinct(), "id"), "texts")
     components = None
     for step in range(hub_rounds + 1):
         if buckets.isEmpty():
             break
         if step < hub_rounds:
-            other = buckets.groupBy("key").agg(
+            hubs = buckets.groupBy("key").agg(
                 F.max(F.struct(_outside(step), "degree", *traits)).alias("h")).select("key", *(f"h.{t}" for t in traits))
+            pairs = buckets.join(_other(hubs), "key").where("component <> component2").where(_may_link(percent))
         else:
-            other = buckets.select("key", *traits)
-        other = other.toDF("key", "id2", "n2", "component2", *(f"{p}_2" for p in PARITY))
-        pairs = (buckets.join(other, "key").where("component <> component2").where(_may_link(percent))
-                 .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct())
-        found = saved(_confirmed(saved(pairs, "pairs"), docs, width, percent), "links")
+            pairs = _apart(buckets, classes, percent)
+        pairs = pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+        found = saved(_confirmed(saved(pairs, "pairs"), texts, width, percent), "links")
         if components is not None:  # what is known to belong together needs no more than its stars
             found = found.union(components)
         components = connected_components(found)

@@ -9,9 +9,9 @@ whole.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from tessera.llm.wordhash import text_blocks
 
 MARK = "▁"
 # A task's table starts anew beyond this many words, which bounds its memory.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 200_000
+# Words given to the library at once; their ids are Python objects until they are in the table.
+_WORDS_A_CALL = 20_000
 
 
 def words_stand_alone(model: bytes) -> bool:
@@ -67,11 +69,13 @@ class PieceTable:
         if len(self._place) + len(names) > self._limit:
             self._forget()
         new = [word for word in names if word not in self._place]
-        if new:
-            ids = self._segment(new)
-            self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
-            self._counts = np.concatenate([self._counts, np.fromiter(map(len, ids), np.int64, len(ids))])
-            self._flat = np.concatenate([self._flat, np.fromiter((i for found in ids for i in found), np.int32)])
+        counts, flat = [self._counts], [self._flat]
+        for at in range(0, len(new), _WORDS_A_CALL):
+            ids = self._segment(new[at:at + _WORDS_A_CALL])
+            counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
+        self._counts, self._flat = np.concatenate(counts), np.concatenate(flat)
         return np.fromiter(map(self._place.__getitem__, names), np.int64, len(names))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -98,9 +102,6 @@ class PieceTable:
             upto = np.concatenate([[0], np.cumsum(self._counts[codes])])[np.searchsorted(starts, offsets)]
             yield gather(self._flat, self._counts, codes), np.diff(upto)
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self._pieces.decode(ids, num_threads=1) if ids else []
-
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs(doc_id, text, ...)``, without begin or end ids.
@@ -123,11 +124,13 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids, text) for ``encoded(doc_id, ids, ...)``; null ids give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(model_file)
+        from sentencepiece import SentencePieceProcessor
+
+        pieces = SentencePieceProcessor(model_file=model_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                some = batch.slice(at, 1_000)
-                texts = table.decode([ids or [] for ids in some.column("ids").to_pylist()])
+            for at in range(0, batch.num_rows, 200):
+                some = batch.slice(at, 200)
+                texts = pieces.decode([ids or [] for ids in some.column("ids").to_pylist()], num_threads=1)
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
@@ -138,18 +141,9 @@ def piece_digests(decoded: DataFrame) -> DataFrame:
 
     ids_sha256 is that of the decimal ids joined by commas.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hexes = lambda column: pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in column], pa.string())
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                some = batch.slice(at, 1_000)
-                ids = some.column("ids")
-                listed = pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string()))
-                yield pa.RecordBatch.from_arrays(
-                    [some.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()), hexes(pc.binary_join(listed, ",")),
-                     hexes(some.column("text"))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

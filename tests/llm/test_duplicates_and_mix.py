@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_copies
+from tessera.llm import near_duplicates
 from tessera.llm.components import connected_components
 from tessera.llm.decontamination import benchmark_overlaps
 from tessera.llm.near_duplicates import near_duplicate_groups
@@ -70,6 +71,29 @@ def test_near_copies_match_brute_force(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_variants_near_the_threshold_meet_once(spark):
+    # Made-up variants of one text that mostly differ by a little too much, so that hubs join few of them.
+    rng = random.Random(12)
+    base = _sentence(rng, 120)
+    texts = []
+    for i in range(150):
+        words = base[:rng.randint(90, 120)]
+        for at in rng.sample(range(len(words)), rng.randint(1, 3)):
+            words[at] = f"w{i}x{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signatures = near_duplicates.set_signatures(docs, 5).select(
+        F.col("doc_id").alias("id"), "n_shingles", *near_duplicates.PARITY, F.col("doc_id").alias("component"),
+        F.col("bands_left").alias("l"), F.col("bands_right").alias("r"))
+    buckets = (signatures.withColumn("l1", F.explode("l")).withColumn("r1", F.explode("r"))
+               .select(F.xxhash64("l1", "r1").alias("key"), "id", "n_shingles", "component", F.lit(0).alias("degree"), *near_duplicates.PARITY))
+    pairs = [tuple(sorted((r.id, r.id2))) for r in near_duplicates._apart(buckets, signatures, 80).select("id", "id2").collect()]
+    shingles = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    linked = {(i, j) for i in range(150) for j in range(i) for a, b in [(shingles[i], shingles[j])] if 5 * len(a & b) >= 4 * len(a | b)}
+    assert len(pairs) == len(set(pairs)) and {(j, i) for i, j in linked} <= set(pairs)
+    assert 0 < len(linked) and len(pairs) < 150 * 149 / 4
+
+
 def test_linked_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))

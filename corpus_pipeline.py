@@ -34,7 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """
     groups = near_duplicate_groups(docs)
     kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    return kept.dropDuplicates(["doc_id", "text"])
+    # Only ids that repeat have their texts compared.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated"))
+    same = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    return kept.join(repeated, same, "left_anti").union(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

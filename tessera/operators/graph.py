@@ -210,6 +210,27 @@ def recommendation_lists(edges: DataFrame, recs: DataFrame, targets=None) -> Dat
     return keys.join(lines, "user_id", "left").select("user_id", F.coalesce("candidates", empty).alias("candidates"))
 
 
+def suggestion_quality(edges: DataFrame, k: int = 10, hide: int = 5, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(k, n_suggested, n_hits, precision, recall)`` for the best 1 to ``k`` suggestions.
+
+    Friendships whose two ids add up to a multiple of ``hide`` are hidden, both directions together. Those who lost a
+    friend that way get suggestions from the rest; a hit is a hidden friend. Divisions by zero give null.
+    """
+    chosen = F.pmod(F.col("user_id") + F.col("friend_id"), F.lit(hide)) == 0
+    hidden = edges.where(chosen).select("user_id", F.col("friend_id").alias("candidate_id"), F.lit(1).alias("hit"))
+    suggested = recommend_friends(edges.where(~chosen), hidden.select("user_id"), k, hot_rows=hot_rows)
+    ranks = suggested.join(hidden, ["user_id", "candidate_id"], "left").groupBy("rank").agg(
+        F.count("*").alias("suggested"), F.count("hit").alias("hits"))
+    # At most k rows; each rank counts for its own k and all larger ones.
+    upto = ranks.select(F.explode(F.sequence("rank", F.lit(k))).alias("k"), "suggested", "hits").groupBy("k").agg(
+        F.sum("suggested").alias("n_suggested"), F.sum("hits").alias("n_hits"))
+    every = edges.sparkSession.range(1, k + 1).select(F.col("id").cast("int").alias("k"))
+    n_hidden = hidden.select(F.count("*")).scalar()
+    return every.join(upto, "k", "left").fillna(0, ["n_suggested", "n_hits"]).select(
+        "k", "n_suggested", "n_hits", F.try_divide("n_hits", "n_suggested").alias("precision"),
+        F.try_divide(F.col("n_hits"), n_hidden).alias("recall"))
+
+
 def reciprocal_edges(edges: DataFrame) -> DataFrame:
     """Edges whose reverse is also listed (a semi-join on swapped keys)."""
     reverse = edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_mdy
 from tessera.operators import graph as G
+from tessera.operators import network as N
 from tessera.operators import profiles as P
 from tessera.session import scratch_path
 from tessera.sources.pair_lists import pair_list_line, read_pair_lists
@@ -148,6 +149,23 @@ def profile_field_index(spark: SparkSession, folder: str) -> DataFrame:
     return P.field_value_index(read_table(spark, folder, "members"))
 
 
+def member_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How influential each person is: high when listed by people who are influential themselves."""
+    lists = read_table(spark, folder, "friend_lists")
+    return N.influence(lists, G.to_edges(lists))
+
+
+def friend_communities(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:
+    """Communities of people who are mostly friends with each other."""
+    lists = read_table(spark, folder, "friend_lists")
+    return N.communities(lists, G.to_edges(lists), rounds)
+
+
+def friend_recommendation_quality(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Precision and recall of the suggestions when a fifth of the listed friendships is hidden from them."""
+    return G.suggestion_quality(_edges(spark, folder), k)
+
+
 def social_tables_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load profiles and friend lists into typed tables; returns every value set aside, with its reason."""
     return load_social_tables(spark, table_path(folder, "members"), table_path(folder, "friend_lists"),
@@ -353,6 +371,21 @@ FRIEND_RECOMMENDATIONS_SQL = _ranked_sql(FRIEND_CANDIDATES_SQL, 10)
 FRIEND_RECOMMENDATIONS_INCOMING_SQL = _ranked_sql(
     _CANDIDATES_SQL.format(edges=EDGES_SQL, excl="e.user_id = s.candidate_id AND e.friend_id = s.user_id"), 10)
 
+_KNOWN_EDGES_SQL = f"SELECT * FROM ({EDGES_SQL}) WHERE (user_id + friend_id) % 5 <> 0"
+
+FRIEND_RECOMMENDATION_QUALITY_SQL = f"""
+WITH hidden AS (SELECT * FROM ({EDGES_SQL}) WHERE (user_id + friend_id) % 5 = 0),
+suggested AS (
+  SELECT s.rank, h.user_id IS NOT NULL AS hit
+  FROM ({_ranked_sql(_CANDIDATES_SQL.format(edges=_KNOWN_EDGES_SQL, excl="e.user_id = s.user_id AND e.friend_id = s.candidate_id"), 10)}) s
+  LEFT JOIN hidden h ON h.user_id = s.user_id AND h.friend_id = s.candidate_id
+  WHERE s.user_id IN (SELECT user_id FROM hidden)
+)
+SELECT CAST(k AS INTEGER) AS k, count(rank) AS n_suggested, count(*) FILTER (hit) AS n_hits,
+       n_hits / nullif(n_suggested, 0) AS precision, n_hits / nullif((SELECT count(*) FROM hidden), 0) AS recall
+FROM range(1, 11) r(k) LEFT JOIN suggested ON rank <= k GROUP BY k
+"""
+
 FRIEND_RECOMMENDATION_LINES_SQL = f"""
 WITH edges AS ({EDGES_SQL}), recs AS ({FRIEND_RECOMMENDATIONS_SQL}),
 keys AS (SELECT user_id FROM edges UNION SELECT user_id FROM recs)

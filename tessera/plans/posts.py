@@ -7,15 +7,19 @@ payloads are left out (the streaming ingest job quarantines them).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.text import ENGLISH_STOP_WORDS
 from tessera.functions.topics import DEFAULT_TAG, load_rules
 from tessera.operators import posts as O
 from tessera.operators.text import group_medians
+from tessera.session import scratch_path
 from tessera.sources.posts import parse_posts
 from tessera.sources.tables import read_table
 from tessera.sources.vectors import split_word_vectors
+from tessera.streaming.pipelines import fit_text_model
 
 VALID_COLUMNS = ["feed_offset", "post_id", "created_at", "lon", "lat", "text"]
 
@@ -64,6 +68,34 @@ def post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("feed_offset", "score", "sentiment")
 
 
+def post_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the text model of the prediction stream; returns its labels of held-out posts."""
+    return write_sentiment_model(read_table(spark, folder, "posts"), read_table(spark, folder, "valence_terms"),
+                                 scratch_path(spark, "sentiment-model"))
+
+
+def write_sentiment_model(posts: DataFrame, lexicon: DataFrame, output_path: str, hold_out: int = 5) -> DataFrame:
+    """Job: fit a model that gives posts their sentiment from the text alone, and save it under ``<output>/model``.
+
+    Posts whose offset is divisible by ``hold_out`` are kept from the fit. Their ``(feed_offset, label, prediction)``,
+    predicted by the model as saved, go to ``<output>/predictions`` and are returned; ``<output>/held_out`` has the
+    number of these posts and the share of correct labels.
+    """
+    spark = posts.sparkSession
+    texts = parse_posts(posts).select("feed_offset", "text").where("text <> ''")
+    O.with_sentiment(texts, lexicon).select("feed_offset", "text", F.col("sentiment").alias("label")) \
+        .write.mode("overwrite").parquet(f"{output_path}/labelled")
+    labelled = spark.read.parquet(f"{output_path}/labelled")
+    held_out = F.col("feed_offset") % hold_out == 0
+    fit_text_model(labelled.where(~held_out), label_col="label").write().overwrite().save(f"{output_path}/model")
+    predicted = PipelineModel.load(f"{output_path}/model").transform(labelled.where(held_out))
+    predicted.select("feed_offset", "label", "prediction").write.mode("overwrite").parquet(f"{output_path}/predictions")
+    shown = spark.read.parquet(f"{output_path}/predictions")
+    correct = F.avg((F.col("label") == F.col("prediction")).cast("double"))
+    shown.agg(F.count("*").alias("n"), correct.alias("accuracy")).write.mode("overwrite").parquet(f"{output_path}/held_out")
+    return shown
+
+
 def post_vectors(spark: SparkSession, folder: str, width: int = O.VECTOR_WIDTH) -> DataFrame:
     """Mean pretrained vector of each valid post's known tokens."""
     tokens = O.with_tokens(_valid(spark, folder))

@@ -306,17 +306,20 @@ def post_relay_stream(feed: DataFrame, phrases: DataFrame, log_root: str, checkp
 
 def fit_text_model(labelled: DataFrame, text_col: str = "text", label_col: str = "sentiment",
                    features: int = 1 << 18) -> PipelineModel:
-    """Fit a tokenizer, hashed TF-IDF and multinomial logistic regression on labelled texts."""
+    """Fit a tokenizer, hashed TF-IDF and multinomial logistic regression on labelled texts.
+
+    The model needs no label column to predict, and gives only labels it was fitted on.
+    """
     stages = [
         RegexTokenizer(inputCol=text_col, outputCol="_words", pattern="[^a-z]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="_features"),
-        StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="keep"),
+        StringIndexer(inputCol=label_col, outputCol="_label"),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred", maxIter=50),
     ]
-    model = Pipeline(stages=stages).fit(labelled.where(F.col(text_col).isNotNull()))
-    labels = model.stages[3].labels
-    return PipelineModel(stages=model.stages + [IndexToString(inputCol="_pred", outputCol="prediction", labels=labels)])
+    known = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    *words, indexer, classifier = Pipeline(stages=stages).fit(known).stages
+    return PipelineModel(stages=[*words, classifier, IndexToString(inputCol="_pred", outputCol="prediction", labels=indexer.labels)])
 
 
 def predict_handler(model_path: str, out_root: str) -> Callable[[DataFrame, int], None]:

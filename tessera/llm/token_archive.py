@@ -4,7 +4,8 @@ Documents are written in ascending doc_id order. Each file holds one shard, whos
 are compressed by rounds of pair replacement: the most frequent neighbouring ids become
 a new symbol (a rule), which later rounds may pair again. Rules and the number of ids
 each symbol stands for are stored with the shard, so a document is decoded from its own
-symbols alone. No rule crosses the end of a document.
+symbols alone. No rule crosses the end of a document. Rounds go on until no pair is
+frequent; rarer ones would need so many rules that longer symbols cost more than they save.
 
 File layout, little-endian: the magic bytes, six uint32 (documents, rules, base ids,
 symbol width in bytes, end id, unused), uint64 symbols; then per document int64 doc_id,
@@ -29,9 +30,10 @@ from tessera.llm.word_encoder import WordEncoder, gather, split_words
 from tessera.session import scratch_path
 
 MAGIC = b"TGRAM01\n"
-WORD_ROUNDS = 3
-RULES_PER_ROUND = 4000
+RULES_PER_ROUND = 4_000
+# A pair is frequent if it occurs this often, and once in so many ids of its shard.
 LEAST_COUNT = 4
+IDS_PER_PAIR = 150_000
 SHARD_CHARS = 16_000_000
 PARTITION_BYTES = 64_000_000
 _BINS = 1 << 20
@@ -40,38 +42,37 @@ _BINS = 1 << 20
 class Grammar:
     """Rules that replace frequent neighbouring symbols; symbol base + r stands for rules[r], lengths[r] ids long."""
 
-    def __init__(self, base: int, barred: tuple[int, ...]) -> None:
-        self.base, self._barred = base, list(barred)
+    def __init__(self, base: int, barred: tuple[int, ...], n_ids: int) -> None:
+        self.base, self._barred, self._least = base, list(barred), max(LEAST_COUNT, n_ids // IDS_PER_PAIR)
         self.rules, self.lengths = np.zeros((0, 2), np.uint32), np.ones(base, np.uint32)
 
     def _frequent_pairs(self, symbols: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
-        """The most frequent pairs (n, 2) without barred symbols, in which no symbol is both a left and a right one."""
+        """The most frequent pairs (n, 2) without barred symbols; a symbol is on one side of all its pairs, or has one pair, with itself."""
         free = np.logical_and.reduce([symbols != x for x in self._barred])
         at = np.flatnonzero(free[:-1] & free[1:])
         key = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         weight = None if weights is None else weights[at]
         bins = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
         full = np.bincount(bins, weight, minlength=_BINS)
-        some = full[bins] >= max(LEAST_COUNT, np.partition(full, -2 * RULES_PER_ROUND)[-2 * RULES_PER_ROUND])
+        some = full[bins] >= max(self._least, np.partition(full, -2 * RULES_PER_ROUND)[-2 * RULES_PER_ROUND])
         pairs, where = np.unique(key[some], return_inverse=True)
         counts = np.bincount(where, None if weight is None else weight[some], minlength=len(pairs))
-        side: dict[int, bool] = {}
+        side: dict[int, str] = {}
         chosen = []
-        for pair in pairs[np.argsort(-counts, kind="stable")][:np.count_nonzero(counts >= LEAST_COUNT)].tolist():
+        for pair in pairs[np.argsort(-counts, kind="stable")][:np.count_nonzero(counts >= self._least)].tolist():
             left, right = pair >> 32, pair & 0xFFFFFFFF
-            if left != right and side.get(left, True) and not side.get(right, False):
-                side[left], side[right] = True, False
+            sides = ("left", "right") if left != right else ("both", "both")
+            if side.get(left, sides[0]) == sides[0] and side.get(right, sides[1]) == sides[1]:
+                side[left], side[right] = sides
                 chosen.append((left, right))
                 if len(chosen) == RULES_PER_ROUND:
                     break
         return np.array(chosen, dtype=np.uint32).reshape(-1, 2)
 
-    def compress(self, symbols: np.ndarray, rounds: int, weights: np.ndarray | None = None) -> np.ndarray:
-        """``symbols`` after ``rounds`` of replacement; ``weights`` says how often each of them really occurs."""
+    def compress(self, symbols: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """``symbols`` after rounds of replacement, until no pair is frequent; ``weights`` says how often each of them really occurs."""
         symbols = symbols.astype(np.uint32)
-        for _ in range(rounds):
-            if len(symbols) < 2 or not len(found := self._frequent_pairs(symbols, weights)):
-                break
+        while len(symbols) > 1 and len(found := self._frequent_pairs(symbols, weights)):
             lefts, rights = np.unique(found[:, 0]), np.unique(found[:, 1])
             n = self.base + len(self.rules)
             left_no, right_no = np.zeros(n, np.int32), np.zeros(n, np.int32)
@@ -82,7 +83,10 @@ class Grammar:
             at = np.flatnonzero((left_no[symbols[:-1]] > 0) & (right_no[symbols[1:]] > 0))
             here = name(symbols[at], symbols[at + 1])
             where = np.minimum(np.searchsorted(keys[order], here), len(keys) - 1)
-            hit = keys[order][where] == here
+            hit = np.flatnonzero(keys[order][where] == here)
+            # In a run of equal symbols every second pair is replaced.
+            runs = np.flatnonzero(np.diff(at[hit], prepend=-2) != 1)
+            hit = hit[(np.arange(len(hit)) - np.repeat(runs, np.diff(runs, append=len(hit)))) % 2 == 0]
             symbols[at[hit]] = n + order[where[hit]]
             keep = np.ones(len(symbols), bool)
             keep[at[hit] + 1] = False
@@ -97,28 +101,28 @@ def shard_bytes(doc_ids: np.ndarray, texts: list[str], encoder: WordEncoder, end
     """The file of one shard in parts, and the number of ids it holds.
 
     Pairs inside words are counted and replaced in the shard's distinct words, weighted by their occurrences;
-    a last round over the whole shard joins symbols of neighbouring words.
+    further rounds over the whole shard join symbols of neighbouring words.
     """
     words, codes, ends = split_words(pa.array(texts, pa.large_string()))
     word_ids, counts = encoder.encode_words(words)
     gap = encoder.size  # stands between words and is never written
     flat = np.insert(word_ids, np.cumsum(counts), np.uint32(gap))
-    grammar = Grammar(encoder.size + 1, (gap, end_id))
-    flat = grammar.compress(flat, WORD_ROUNDS, np.repeat(np.bincount(codes, minlength=len(counts)), counts + 1))
+    grammar = Grammar(encoder.size + 1, (gap, end_id), int(counts[codes].sum()))
+    flat = grammar.compress(flat, np.repeat(np.bincount(codes, minlength=len(counts)), counts + 1))
     gaps = np.flatnonzero(flat == gap)
     spans = np.diff(gaps, prepend=-1) - 1
     upto = lambda per_word: np.concatenate([[0], np.cumsum(per_word[codes])])[ends]
     symbols = np.insert(gather(flat[flat != gap], spans, codes), upto(spans), np.uint32(end_id))
     n_ids = np.diff(upto(counts), prepend=0) + 1
     first_id = np.cumsum(n_ids) - n_ids
-    symbols = grammar.compress(symbols, 1)
+    symbols = grammar.compress(symbols)
     lengths = grammar.lengths[symbols]
     first_symbol = np.searchsorted(np.cumsum(lengths, dtype=np.int64), first_id, side="right")
-    width = 2 if grammar.base + len(grammar.rules) <= 1 << 16 else 4
+    width = next(w for w in (2, 3, 4) if grammar.base + len(grammar.rules) <= 1 << 8 * w)
     head = np.array([len(doc_ids), len(grammar.rules), grammar.base, width, end_id, 0], "<u4").tobytes()
     return [MAGIC, head, np.uint64(len(symbols)).tobytes(), doc_ids.astype("<i8").tobytes(), first_symbol.astype("<i8").tobytes(),
             first_id.astype("<i8").tobytes(), grammar.rules.astype("<u4").tobytes(),
-            grammar.lengths[grammar.base:].astype("<u4").tobytes(), symbols.astype(f"<u{width}").tobytes()], int(n_ids.sum())
+            grammar.lengths[grammar.base:].astype("<u4").tobytes(), symbols.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()], int(n_ids.sum())
 
 
 class ShardReader:
@@ -148,7 +152,9 @@ class ShardReader:
         a = int(self._first_symbol[first]) if first < len(self.doc_ids) else self._symbols
         b = int(self._first_symbol[last]) if last < len(self.doc_ids) else self._symbols
         self._file.seek(self._start + a * self._width)
-        symbols = np.frombuffer(self._file.read((b - a) * self._width), f"<u{self._width}")
+        symbols = np.zeros((b - a, 4), np.uint8)
+        symbols[:, :self._width] = np.frombuffer(self._file.read((b - a) * self._width), np.uint8).reshape(-1, self._width)
+        symbols = symbols.view("<u4").ravel()
         lengths = self._length[symbols]
         heads = np.cumsum(lengths) - lengths
         return self._flat[np.arange(int(lengths.sum())) + np.repeat(self._head[symbols] - heads, lengths)]

@@ -13,12 +13,14 @@ import pyarrow.compute as pc
 class WordEncoder:
     """Encodes words with a tokenizer that lower-cases and never joins across white space."""
 
-    def __init__(self, tokenizer_file: str) -> None:
+    def __init__(self, tokenizer_file: str, kept_words: int = 2_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.size = self._tokenizer.get_vocab_size()
+        self._limit = kept_words
+        self._forget()
         # Lower-case letters need neither normalising nor splitting, so many such words go through as one text;
         # the last id of each is one that ends a word.
         self._letters = Tokenizer.from_file(tokenizer_file)
@@ -28,6 +30,10 @@ class WordEncoder:
         self._closes = np.zeros(self.size, bool)
         self._closes[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._flat, self._counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
     def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
@@ -38,12 +44,28 @@ class WordEncoder:
         return (ids, counts) if len(counts) == len(words) and counts.sum() == len(ids) else self._each(words)
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and each word's count."""
-        stems = pc.utf8_rtrim(words, characters=".,")
+        """The ids of distinct words end to end, and each word's count.
+
+        Words are remembered from call to call, up to a number that bounds the memory.
+        """
+        words = words.cast(pa.large_string())
+        if len(self._known) + len(words) > self._limit:
+            self._forget()
+        place = pc.index_in(words, value_set=self._known)
+        new = words.filter(place.is_null())
+        flat, counts = self._encode_new(new)
+        codes = place.fill_null(0).to_numpy().astype(np.int64)
+        codes[place.is_null().to_numpy(zero_copy_only=False)] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._flat, self._counts = np.concatenate([self._flat, flat]), np.concatenate([self._counts, counts])
+        return gather(self._flat, self._counts, codes), self._counts[codes]
+
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        stems = pc.utf8_rtrim(words, characters=".,!?")
         alone = pc.utf8_is_alpha(stems)
         # One letter alone has a lower case of two characters; its words are left to the tokenizer.
         stems = pc.if_else(alone, pc.if_else(pc.match_substring(stems, "\u0130"), stems, pc.utf8_lower(stems)), words)
-        tails = pc.if_else(alone, pc.replace_substring_regex(words, r"^.*?([.,]*)$", r"\1"), "")
+        tails = pc.if_else(alone, pc.replace_substring_regex(words, r"^.*?([.,!?]*)$", r"\1"), "")
         pieces = pa.concat_arrays([stems, tails]).dictionary_encode()
         names, codes = pieces.dictionary, pieces.indices.to_numpy()
         lower = pc.and_(pc.utf8_is_alpha(names), pc.and_(pc.equal(names, pc.utf8_lower(names)),

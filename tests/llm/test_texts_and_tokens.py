@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.chat_format import format_conversations, read_conversation
 from tessera.llm.license_scan import license_declarations
-from tessera.llm.token_archive import read_token_shards, write_token_shards
+from tessera.llm.token_archive import Grammar, read_token_shards, write_token_shards
 from tessera.llm.token_trees import count_after_edits, plant_trees
 from tessera.llm.toxicity import compile_lexicon, find_terms, fit_toxicity, toxicity_score
 from tessera.llm.warc import normalise_files, read_archives, write_streams
@@ -134,3 +134,20 @@ def test_rare_toxic_words_are_learned_beside_many_others(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     score = toxicity_score(fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")))
     assert [r["p"] for r in docs.orderBy("doc_id").select((score("text") >= 0.5).cast("int").alias("p")).collect()] == [r[2] for r in rows]
+
+
+def test_pair_rules_expand_to_the_symbols_they_replace():
+    rng = np.random.default_rng(1)
+    symbols = np.concatenate([np.full(37, 5), rng.integers(0, 4, 3000), np.tile([1, 2, 3, 3, 3], 200), [9, 5, 5, 9, 5]]).astype(np.uint32)
+    grammar = Grammar(10, (9,), len(symbols))
+    short = grammar.compress(symbols)
+    pairs = [tuple(map(int, rule)) for rule in grammar.rules]
+
+    def expand(x):
+        return [x] if x < 10 else [y for part in pairs[x - 10] for y in expand(part)]
+
+    assert [y for x in short.tolist() for y in expand(x)] == symbols.tolist()
+    assert (5, 5) in pairs and not any(9 in pair for pair in pairs)
+    assert grammar.lengths[short].sum() == len(symbols)
+    left = [(int(a), int(b)) for a, b in zip(short, short[1:]) if 9 not in (a, b) and a != b]
+    assert max(map(left.count, left)) < 4  # no pair is frequent any more

@@ -34,7 +34,7 @@ RULES_PER_ROUND = 4_000
 # A pair is frequent if it occurs this often, and once in so many ids of its shard.
 LEAST_COUNT = 4
 IDS_PER_PAIR = 150_000
-SHARD_CHARS = 16_000_000
+SHARD_CHARS = 12_000_000
 PARTITION_BYTES = 64_000_000
 _BINS = 1 << 20
 

@@ -39,6 +39,11 @@ PARTITION_BYTES = 64_000_000
 _BINS = 1 << 20
 
 
+def _bins(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A bin below ``_BINS`` for each pair of symbols."""
+    return (((left * np.uint32(0x9E3779B1) ^ right) * np.uint32(0x85EBCA77)) >> np.uint32(12)).astype(np.int32)
+
+
 class Grammar:
     """Rules that replace frequent neighbouring symbols; symbol base + r stands for rules[r], lengths[r] ids long."""
 
@@ -46,50 +51,64 @@ class Grammar:
         self.base, self._barred, self._least = base, list(barred), max(LEAST_COUNT, n_ids // IDS_PER_PAIR)
         self.rules, self.lengths = np.zeros((0, 2), np.uint32), np.ones(base, np.uint32)
 
-    def _frequent_pairs(self, symbols: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
-        """The most frequent pairs (n, 2) without barred symbols; a symbol is on one side of all its pairs, or has one pair, with itself."""
-        free = np.logical_and.reduce([symbols != x for x in self._barred])
-        at = np.flatnonzero(free[:-1] & free[1:])
-        key = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        weight = None if weights is None else weights[at]
-        bins = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
-        full = np.bincount(bins, weight, minlength=_BINS)
-        some = full[bins] >= max(self._least, np.partition(full, -2 * RULES_PER_ROUND)[-2 * RULES_PER_ROUND])
-        pairs, where = np.unique(key[some], return_inverse=True)
-        counts = np.bincount(where, None if weight is None else weight[some], minlength=len(pairs))
+    def _frequent_pairs(self, symbols: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The most frequent pairs (n, 2) without barred symbols, and the bin of the pair that starts at each symbol.
+
+        A symbol is on one side of all its pairs, or has one pair, with itself. No two pairs share a bin.
+        """
+        bins = _bins(symbols[:-1], symbols[1:])
+        for barred in self._barred:
+            at = np.flatnonzero(symbols == barred)
+            bins[at[at < len(bins)]] = bins[at[at > 0] - 1] = _BINS
+        weights = None if weights is None else weights[:-1]
+        full = np.bincount(bins, weights, minlength=_BINS + 1)[:_BINS]
+        large = np.sort(full[full >= self._least])[-2 * RULES_PER_ROUND:]
+        if not len(large):
+            return np.zeros((0, 2), np.uint32), bins
+        hot = np.append(full >= large[0], False)
+        at = np.flatnonzero(hot[bins])
+        keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        if weights is None:
+            pairs, counts = np.unique(keys, return_counts=True)
+        else:
+            pairs, where = np.unique(keys, return_inverse=True)
+            counts = np.bincount(where, weights[at], minlength=len(pairs))
+        pairs = pairs[np.argsort(-counts, kind="stable")][:np.count_nonzero(counts >= self._least)]
+        lefts, rights = (pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32)
         side: dict[int, str] = {}
+        used: set[int] = set()
         chosen = []
-        for pair in pairs[np.argsort(-counts, kind="stable")][:np.count_nonzero(counts >= self._least)].tolist():
-            left, right = pair >> 32, pair & 0xFFFFFFFF
+        for left, right, place in zip(lefts.tolist(), rights.tolist(), _bins(lefts, rights).tolist()):
             sides = ("left", "right") if left != right else ("both", "both")
-            if side.get(left, sides[0]) == sides[0] and side.get(right, sides[1]) == sides[1]:
+            if place not in used and side.get(left, sides[0]) == sides[0] and side.get(right, sides[1]) == sides[1]:
                 side[left], side[right] = sides
+                used.add(place)
                 chosen.append((left, right))
                 if len(chosen) == RULES_PER_ROUND:
                     break
-        return np.array(chosen, dtype=np.uint32).reshape(-1, 2)
+        return np.array(chosen, dtype=np.uint32).reshape(-1, 2), bins
 
     def compress(self, symbols: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """``symbols`` after rounds of replacement, until no pair is frequent; ``weights`` says how often each of them really occurs."""
         symbols = symbols.astype(np.uint32)
-        while len(symbols) > 1 and len(found := self._frequent_pairs(symbols, weights)):
-            lefts, rights = np.unique(found[:, 0]), np.unique(found[:, 1])
-            n = self.base + len(self.rules)
-            left_no, right_no = np.zeros(n, np.int32), np.zeros(n, np.int32)
-            left_no[lefts], right_no[rights] = np.arange(1, len(lefts) + 1), np.arange(1, len(rights) + 1)
-            name = lambda a, b: left_no[a].astype(np.int64) * (len(rights) + 1) + right_no[b]
-            keys = name(found[:, 0], found[:, 1])
-            order = np.argsort(keys)
-            at = np.flatnonzero((left_no[symbols[:-1]] > 0) & (right_no[symbols[1:]] > 0))
-            here = name(symbols[at], symbols[at + 1])
-            where = np.minimum(np.searchsorted(keys[order], here), len(keys) - 1)
-            hit = np.flatnonzero(keys[order][where] == here)
+        while len(symbols) > 1:
+            found, bins = self._frequent_pairs(symbols, weights)
+            if not len(found):
+                break
+            rule_of = np.full(_BINS + 1, -1, np.int32)
+            rule_of[_bins(found[:, 0], found[:, 1])] = np.arange(len(found))
+            rule = rule_of[bins]
+            at = np.flatnonzero(rule >= 0)
+            rule = rule[at]
+            same = (found[rule, 0] == symbols[at]) & (found[rule, 1] == symbols[at + 1])
+            at, rule = at[same], rule[same]
             # In a run of equal symbols every second pair is replaced.
-            runs = np.flatnonzero(np.diff(at[hit], prepend=-2) != 1)
-            hit = hit[(np.arange(len(hit)) - np.repeat(runs, np.diff(runs, append=len(hit)))) % 2 == 0]
-            symbols[at[hit]] = n + order[where[hit]]
+            runs = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            second = (np.arange(len(at)) - np.repeat(runs, np.diff(runs, append=len(at)))) % 2 == 0
+            at, rule = at[second], rule[second]
+            symbols[at] = self.base + len(self.rules) + rule
             keep = np.ones(len(symbols), bool)
-            keep[at[hit] + 1] = False
+            keep[at + 1] = False
             symbols = symbols[keep]
             weights = None if weights is None else weights[keep]
             self.rules = np.concatenate([self.rules, found])
@@ -97,6 +116,12 @@ class Grammar:
         return symbols
 
 
+def return_freed_memory() -> None:
+    """Hand memory that is no longer used back to the system, as a worker lives on and shares its machine with others."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def shard_bytes(doc_ids: np.ndarray, texts: list[str], encoder: WordEncoder, end_id: int) -> tuple[list[bytes], int]:
     """The file of one shard in parts, and the number of ids it holds.
 
@@ -187,6 +212,8 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id
             listed = pd.DataFrame({"part": [part], "shard": [shard], "file": [file], "n_docs": [len(names)], "n_ids": [n_ids]})
             names.clear()
             texts.clear()
+            del data
+            return_freed_memory()
             return listed
 
         chars = 0

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Marks that often end a word; the tokenizer splits them from its letters.
+END_MARKS = '.,!?;:)"%&$#*'
+
 
 class WordEncoder:
     """Encodes words with a tokenizer that lower-cases and never joins across white space."""
@@ -61,18 +65,19 @@ class WordEncoder:
         return gather(self._flat, self._counts, codes), self._counts[codes]
 
     def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        stems = pc.utf8_rtrim(words, characters=".,!?")
-        alone = pc.utf8_is_alpha(stems)
-        # One letter alone has a lower case of two characters; its words are left to the tokenizer.
-        stems = pc.if_else(alone, pc.if_else(pc.match_substring(stems, "\u0130"), stems, pc.utf8_lower(stems)), words)
-        tails = pc.if_else(alone, pc.replace_substring_regex(words, r"^.*?([.,!?]*)$", r"\1"), "")
+        stems = pc.utf8_rtrim(words, characters=END_MARKS)
+        # The lower case of one letter ends in a mark that joins the marks after it; its words are left to the tokenizer.
+        alone = pc.and_(pc.utf8_is_alpha(stems), pc.invert(pc.match_substring(stems, "\u0130")))
+        stems = pc.if_else(alone, pc.utf8_lower(stems), words)
+        tails = pc.if_else(alone, pc.replace_substring_regex(words, rf"^.*?([{END_MARKS}]*)$", r"\1"), "")
         pieces = pa.concat_arrays([stems, tails]).dictionary_encode()
         names, codes = pieces.dictionary, pieces.indices.to_numpy()
-        lower = pc.and_(pc.utf8_is_alpha(names), pc.and_(pc.equal(names, pc.utf8_lower(names)),
-                                                         pc.equal(names, pc.utf8_normalize(names, "NFC"))))
+        lower = pc.and_(pc.utf8_is_alpha(names), pc.equal(names, pc.utf8_lower(names))).to_numpy(zero_copy_only=False).copy()
+        other = np.flatnonzero(lower & ~pc.string_is_ascii(names).to_numpy(zero_copy_only=False))
+        lower[other] = [unicodedata.is_normalized("NFC", name) for name in names.take(pa.array(other)).to_pylist()]
         found, order = [], []
-        for encode, chosen in ((self._together, lower), (self._each, pc.invert(lower))):
-            at = np.flatnonzero(chosen.to_numpy(zero_copy_only=False))
+        for encode, chosen in ((self._together, lower), (self._each, ~lower)):
+            at = np.flatnonzero(chosen)
             for i in range(0, len(at), 20_000):
                 order.append(at[i:i + 20_000])
                 found.append(encode(names.take(pa.array(order[-1])).to_pylist()))
@@ -89,7 +94,9 @@ def gather(flat: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> np.ndarra
     """The runs of ``flat`` (of ``counts`` elements each) named by ``codes``, end to end."""
     lengths = counts[codes]
     shift = (np.cumsum(counts) - counts)[codes] - (np.cumsum(lengths) - lengths)
-    return flat[np.arange(int(lengths.sum())) + np.repeat(shift, lengths)]
+    place = np.repeat(shift, lengths)
+    place += np.arange(len(place))
+    return flat[place]
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tessera.llm.chat_format import format_conversations, read_conversation
@@ -14,6 +15,7 @@ from tessera.llm.token_archive import Grammar, read_token_shards, write_token_sh
 from tessera.llm.token_trees import count_after_edits, plant_trees
 from tessera.llm.toxicity import compile_lexicon, find_terms, fit_toxicity, toxicity_score
 from tessera.llm.warc import normalise_files, read_archives, write_streams
+from tessera.llm.word_encoder import WordEncoder
 from tessera.session import scratch_path
 
 # Made-up texts that try to break formats and tokenizers.
@@ -151,3 +153,12 @@ def test_pair_rules_expand_to_the_symbols_they_replace():
     assert grammar.lengths[short].sum() == len(symbols)
     left = [(int(a), int(b)) for a, b in zip(short, short[1:]) if 9 not in (a, b) and a != b]
     assert max(map(left.count, left)) < 4  # no pair is frequent any more
+
+
+def test_words_get_the_tokenizers_ids(word_vocabulary):
+    # Decomposed and compatibility letters, letters whose lower case is longer, marks at the end, control strings.
+    words = ["end.", "a$$$", "Aa,***", "it's", "it's**", "\u00c9\u0130.", "\u0130", "\u1112\u1161\u11ab", "\u212b", "\u039f\u03a3.", "\ufb01)",
+             "**", "<|endoftext|>**", "x<|endoftext|>", "10.5%", "\u0663", "\u01c5", "\u4e2d\u6587.", "b" * 3_000 + "&"]
+    ids, counts = WordEncoder(word_vocabulary).encode_words(pa.array(words))
+    found = [ids[end - n:end].tolist() for end, n in zip(counts.cumsum(), counts)]
+    assert found == [e.ids for e in Tokenizer.from_file(word_vocabulary).encode_batch(words, add_special_tokens=False)]

@@ -15,9 +15,9 @@ from tessera.operators import graph as G
 from tessera.operators import network as N
 from tessera.operators import profiles as P
 from tessera.session import scratch_path
-from tessera.sources.pair_lists import pair_list_line, read_pair_lists
+from tessera.sources.pair_lists import pair_list_line, parse_summary_lines, read_pair_lists, summary_line
 from tessera.sources.tables import SCHEMAS, read_table, table_path
-from tessera.sources.text_io import key_value_line, write_lines
+from tessera.sources.text_io import key_value_line, read_lines, write_lines
 
 # Year the friend-age reports use unless told otherwise.
 AS_OF_YEAR = 2016
@@ -243,14 +243,17 @@ def write_mutual_friend_states(spark: SparkSession, pair_list_path: str, members
         .fillna({"known": False})
     )
     out = P.summarize_mutual_friends(triples)
-    line = F.concat(
-        F.col("user_a").cast("string"), F.lit(","), F.col("user_b").cast("string"), F.lit("\t["),
-        F.array_join("names", ", "), F.lit("]:"), F.col("n_states").cast("string"),
-    )
-    write_lines(out, output_path, line)
+    write_lines(out, output_path, summary_line(F.col("user_a"), F.col("user_b"), F.col("names"), F.col("n_states")))
     return out
 
 
+def load_mutual_friend_states(spark: SparkSession, summary_path: str, rejected_path: str) -> DataFrame:
+    """Job: read the text of :func:`write_mutual_friend_states` back; lines that do not match go to ``rejected_path``."""
+    rows, rejected = parse_summary_lines(read_lines(spark, summary_path))
+    write_lines(rejected, rejected_path, F.col("value"))
+    return rows
+
+
 def write_friend_recommendations(
     spark: SparkSession, friend_lists_path: str, output_path: str, targets=None, k: int = 10
 ) -> DataFrame:

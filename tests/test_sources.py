@@ -10,7 +10,7 @@ from tessera.operators import graph as G
 from tessera.plans import corpus
 from tessera.plans import graph as GP
 from tessera.plans import reviews as RP
-from tessera.sources.pair_lists import parse_pair_lines, read_pair_lists
+from tessera.sources.pair_lists import parse_pair_lines, parse_summary_lines, read_pair_lists, summary_line
 from tessera.sources.vectors import parse_labeled_lines, split_word_vectors
 
 LISTS = [(1, "2,3,4"), (2, "1,3, x9,"), (3, "1,2,4"), (4, "1,3"), (5, None)]
@@ -251,3 +251,13 @@ def test_friend_list_and_profile_jobs_keep_what_they_reject(spark, tmp_path):
     assert {r.user_id: r.dob_ok for r in profiles.collect()} == {1: True, 2: False, 3: False}
     bad = spark.read.parquet(str(tmp_path / "profiles_bad_birth_dates")).collect()
     assert {r.user_id: r.dob for r in bad} == {2: "2/30/2000", 3: None}
+
+
+def test_pair_summaries_read_back(spark):
+    rows = [(1, 2, ["Ann", " Bo, Jr", "]:3", "[\tx"], 2), (1, 3, [], 0), (2, 3, ["a\r\nb"], 1)]
+    written = spark.createDataFrame(rows, "user_a bigint, user_b bigint, names array<string>, n_states bigint")
+    lines = written.select(summary_line(*written).alias("value"))
+    broken = spark.createDataFrame([("1,2\t[Ann]",), ("",), ("1,99999999999999999999\t[]:0",), (None,)], "value string")
+    good, rejected = parse_summary_lines(lines.union(broken))
+    assert sorted(map(tuple, good.collect())) == [(1, 2, "Ann,  Bo, Jr, ]:3, [\tx", 2), (1, 3, "", 0), (2, 3, "a  b", 1)]
+    assert rejected.count() == 4

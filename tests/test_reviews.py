@@ -104,6 +104,16 @@ def test_lookup_splits_a_key_that_holds_much_of_the_rows(spark):
     assert len(cells) == RL.LOOKUP_CELLS and max(c["count"] for c in cells) < 100
 
 
+def stored(df, path):
+    df.write.parquet(str(path))
+    return df.sparkSession.read.parquet(str(path))
+
+
+def test_clean_reviews_broadcast_no_copied_table(spark, tmp_path, capsys):
+    R.clean_reviews(*(stored(t, tmp_path / str(i)) for i, t in enumerate(tables(spark))))[0].explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_pairs_over_threshold(spark):
     # The worked example: facts keyed by a pair, weights looked up per half.
     facts = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 3.0), ("b", "x", 9.0), ("c", "x", 99.0)],

@@ -114,6 +114,13 @@ def test_clean_reviews_broadcast_no_copied_table(spark, tmp_path, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_weights_are_not_broadcast_as_copies(spark, tmp_path, capsys):
+    facts = stored(spark.createDataFrame([("a", "x", 10.0)], "l string, r string, v double"), tmp_path / "facts")
+    weights = stored(spark.createDataFrame([("a", 2.0), ("x", 3.0)], "k string, w double"), tmp_path / "weights")
+    RL.pairs_over_threshold(facts, weights, weights, "l", "r", "v").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_pairs_over_threshold(spark):
     # The worked example: facts keyed by a pair, weights looked up per half.
     facts = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 3.0), ("b", "x", 9.0), ("c", "x", 99.0)],

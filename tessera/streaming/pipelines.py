@@ -119,15 +119,20 @@ def sentiment_stream(feed: DataFrame, lexicon: DataFrame, rules: list[tuple[str,
 
 def read_bulk_documents(spark: SparkSession, bulk_root: str) -> DataFrame:
     """``(doc_id, document)`` from bulk request files: each action line is
-    followed by its document; a later batch's document replaces an earlier one."""
-    files = spark.read.text(bulk_root, wholetext=True)
-    lines = F.filter(F.split("value", "\n"), lambda l: l != "")
-    pairs = F.transform(F.sequence(F.lit(0), F.floor(F.size(lines) / 2).cast("int") - 1),
-                        lambda i: F.struct(lines[i * 2].alias("action"), lines[i * 2 + 1].alias("document")))
-    docs = files.where(F.size(lines) > 0).select("batch_id", F.explode(pairs).alias("p")).select(
+    followed by its document; a later batch's document replaces an earlier one.
+
+    Files are cut where an action line begins, so large ones are read by many
+    tasks. A document never holds that mark: its line begins with another key
+    and quotes inside its texts are escaped.
+    """
+    mark = '{"index":{"_index":'
+    requests = spark.read.text(bulk_root, lineSep=f"\n{mark}").where(F.trim(F.col("value"), F.lit("\n")) != "")
+    # Only a file's first request still has its mark.
+    action = F.concat(F.lit(mark), F.replace(F.substring_index("value", "\n", 1), F.lit(mark), F.lit("")))
+    docs = requests.select(
         "batch_id",
-        F.from_json("p.action", "index struct<_index string, _id string>")["index"]["_id"].alias("doc_id"),
-        F.col("p.document").alias("document"))
+        F.from_json(action, "index struct<_index string, _id string>")["index"]["_id"].alias("doc_id"),
+        F.split("value", "\n")[1].alias("document"))
     return latest_per_key(docs, "doc_id").select("doc_id", "document")
 
 

@@ -104,6 +104,27 @@ def test_sentiment_documents_and_windows(spark, staged, tmp_path):
     assert len({r.batch_id for r in emitted}) >= 2
 
 
+def test_large_bulk_files_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    from tessera.streaming.sinks import write_bulk_files
+
+    # Made-up texts that look like the requests around them.
+    texts = {str(i): f'{i}\n{{"index":{{"_index":"posts","_id":"{i + 1}"}}}}\n' for i in range(200)}
+    docs = spark.createDataFrame([(k, json.dumps({"message": t})) for k, t in texts.items()], "doc_id string, document string")
+    write_bulk_files(docs.coalesce(1), str(tmp_path), 0, "posts")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "1000")
+        monkeypatch.setattr(S, "latest_per_key", lambda df, key: df)
+        read = S.read_bulk_documents(spark, str(tmp_path))
+        tasks, got = read.rdd.getNumPartitions(), read.collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 1 and len(got) == len(texts)
+    assert {r.doc_id: json.loads(r.document)["message"] for r in got} == texts
+
+
 def test_geo_stream_equals_batch(spark, staged, tmp_path):
     df, folder = staged
     root = str(tmp_path / "geo")

@@ -100,3 +100,12 @@ def shown_texts(spark, folder, rows):
     from tessera.sources.tables import read_table
 
     return parse_posts(read_table(spark, folder, "posts")).where(F.col("feed_offset").isin([r.feed_offset for r in rows])).collect()
+
+
+def test_stream_state_has_one_part_per_task_slot(spark):
+    from tessera.streaming.trends import state_on_disk
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with state_on_disk(spark):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

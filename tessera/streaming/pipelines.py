@@ -27,7 +27,7 @@ from tessera.operators import posts as O
 from tessera.sources.posts import created_time, split_feed
 from tessera.streaming import kmeans
 from tessera.streaming.sinks import (
-    batch_folder, latest_per_key, read_batches, unseen, write_batch, write_bulk_files, post_bulk,
+    batch_folder, keep_batch, latest_per_key, read_batches, unseen, write_batch, write_bulk_files, post_bulk,
 )
 
 INGEST_COLUMNS = ["feed_offset", "received_at", "post_id", "author_id", "lang", "text", "lon", "lat", "created_at"]
@@ -59,7 +59,7 @@ def ingest_handler(table_root: str, quarantine_root: str) -> Callable[[DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts, bad = _first_delivery_posts(batch)
-        fresh = unseen(posts, table_root, "feed_offset", batch_id)
+        fresh = unseen(posts, table_root, "feed_offset", batch_id, batch)
         typed = O.with_location(fresh).withColumn("created_at", created_time(F.col("created_at")))
         write_batch(typed.select(*INGEST_COLUMNS), table_root, batch_id, "feed_offset")
         write_batch(bad, quarantine_root, batch_id)
@@ -100,7 +100,7 @@ def sentiment_handler(lexicon: DataFrame, rules: list[tuple[str, str]], out_root
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts, _ = _first_delivery_posts(batch)
-        labelled = label_posts(unseen(posts, out_root, "feed_offset", batch_id), lexicon, rules)
+        labelled = label_posts(unseen(posts, out_root, "feed_offset", batch_id, batch), lexicon, rules)
         write_batch(labelled, out_root, batch_id, "feed_offset")
         docs = index_documents(batch.sparkSession.read.parquet(f"{out_root}/batch_id={batch_id}"))
         write_bulk_files(docs, bulk_root, batch_id, index)
@@ -235,7 +235,7 @@ def geo_posts(posts: DataFrame, stop_words: list[str] = ENGLISH_STOP_WORDS) -> D
 def geo_handler(out_root: str, stop_words: list[str] = ENGLISH_STOP_WORDS) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts, _ = _first_delivery_posts(batch)
-        write_batch(geo_posts(unseen(posts, out_root, "feed_offset", batch_id), stop_words), out_root, batch_id, "feed_offset")
+        write_batch(geo_posts(unseen(posts, out_root, "feed_offset", batch_id, batch), stop_words), out_root, batch_id, "feed_offset")
 
     return handle
 
@@ -248,27 +248,27 @@ def cluster_handler(word_vectors: DataFrame, root: str, k: int = 3, decay: float
                     width: int = O.VECTOR_WIDTH, top_k: int = 5) -> Callable[[DataFrame, int], None]:
     """Train the online model on each batch, then label the batch with the updated centres.
 
-    Writes per batch: ``state`` (the model), ``clustered`` (each post with its
-    cluster) and ``topics`` (the batch's top terms per cluster, no carry-over).
+    Writes per batch: ``located`` (the new posts with their place and tokens),
+    ``points`` (their features), ``state`` (the model), ``clustered`` (each post
+    with its cluster) and ``topics`` (the batch's top terms per cluster, no
+    carry-over). Each step reads what the one before it wrote, so posts are
+    parsed and their features computed once, in as few tasks as they need.
     """
-    state_root, clustered_root, topics_root = (f"{root}/{p}" for p in ("state", "clustered", "topics"))
+    located_root, points_root, state_root, clustered_root, topics_root = (
+        f"{root}/{p}" for p in ("located", "points", "state", "clustered", "topics"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         posts, _ = _first_delivery_posts(batch)
-        fresh = geo_posts(unseen(posts, clustered_root, "feed_offset", batch_id))
-        vecs = O.text_vectors(fresh, word_vectors, width)
-        points = fresh.join(O.geo_text_features(fresh, vecs), "feed_offset")
-        points = points.cache()
+        fresh = keep_batch(geo_posts(unseen(posts, clustered_root, "feed_offset", batch_id, batch)), located_root, batch_id)
+        features = O.geo_text_features(fresh, O.text_vectors(fresh, word_vectors, width))
+        points = keep_batch(features, points_root, batch_id)
         state = kmeans.train_batch(points, state_root, batch_id, k, decay, seed)
         if state:
-            labelled = O.assign_clusters(points, [c for _, _, c in state]).select(
-                "feed_offset", "lon", "lat", "tokens", "cluster")
+            nearest = O.assign_clusters(points, [c for _, _, c in state]).select("feed_offset", "cluster")
         else:
-            labelled = points.select("feed_offset", "lon", "lat", "tokens", F.lit(None).cast("int").alias("cluster"))
-        write_batch(labelled, clustered_root, batch_id, "feed_offset")
-        points.unpersist()
-        written = spark.read.parquet(f"{clustered_root}/batch_id={batch_id}")
+            nearest = points.select("feed_offset", F.lit(None).cast("int").alias("cluster"))
+        labelled = fresh.join(nearest, "feed_offset").select("feed_offset", "lon", "lat", "tokens", "cluster")
+        written = keep_batch(labelled, clustered_root, batch_id, "feed_offset")
         write_batch(O.cluster_top_terms(O.cluster_token_counts(written), top_k), topics_root, batch_id)
 
     return handle
@@ -290,7 +290,7 @@ def relay_handler(phrases: DataFrame, langs, log_root: str, brokers: str | None
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts, _ = _first_delivery_posts(batch)
         payloads = batch.select("feed_offset", "payload").dropDuplicates(["feed_offset"])
-        kept = O.keyword_posts(unseen(posts, log_root, "feed_offset", batch_id), phrases, langs).select("feed_offset")
+        kept = O.keyword_posts(unseen(posts, log_root, "feed_offset", batch_id, batch), phrases, langs).select("feed_offset")
         out = kept.join(payloads, "feed_offset").select("feed_offset", F.col("payload").alias("value"))
         write_batch(out, log_root, batch_id, "feed_offset")
         if brokers and topic:
@@ -332,7 +332,7 @@ def predict_handler(model_path: str, out_root: str) -> Callable[[DataFrame, int]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts, _ = _first_delivery_posts(batch)
-        texts = unseen(posts, out_root, "feed_offset", batch_id).where(F.col("text").isNotNull() & (F.col("text") != ""))
+        texts = unseen(posts, out_root, "feed_offset", batch_id, batch).where(F.col("text").isNotNull() & (F.col("text") != ""))
         write_batch(model.transform(texts).select("feed_offset", "text", "prediction"), out_root, batch_id, "feed_offset")
 
     return handle

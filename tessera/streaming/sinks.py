@@ -31,6 +31,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int, sort_key: str | None =
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
+def keep_batch(df: DataFrame, root: str, batch_id: int, sort_key: str | None = None) -> DataFrame:
+    """Replace the batch's folder with ``df`` and read it back, so that later steps do not compute ``df`` again."""
+    write_batch(df, root, batch_id, sort_key)
+    return df.sparkSession.read.schema(df.schema).parquet(batch_folder(root, batch_id))
+
+
 def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """All batch folders under ``root`` (optionally only those before a batch id), or None."""
     try:
@@ -68,7 +74,7 @@ def _key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]] | None:
     return [(lo << BLOCK_BITS, ((hi + 1) << BLOCK_BITS) - 1) for lo, hi in ranges]
 
 
-def unseen(batch: DataFrame, root: str, key: str, batch_id: int) -> DataFrame:
+def unseen(batch: DataFrame, root: str, key: str, batch_id: int, source: DataFrame | None = None) -> DataFrame:
     """Rows of ``batch`` whose integer ``key`` no earlier batch wrote under ``root``.
 
     Earlier output is read only where it can hold one of the batch's keys:
@@ -77,14 +83,16 @@ def unseen(batch: DataFrame, root: str, key: str, batch_id: int) -> DataFrame:
     written sorted by key). A late replay of an old key therefore reads the
     old block it falls in, not every batch in between. With very scattered
     keys the batch's [min, max] range is used instead; either way the
-    anti-join gives the same rows.
+    anti-join gives the same rows. ``source``, a table that holds at least the
+    batch's keys, is searched for them instead of a ``batch`` that is costly to compute.
     """
     earlier = read_batches(batch.sparkSession, root, before=batch_id)
     if earlier is None:
         return batch
-    ranges = _key_ranges(batch, key)
+    source = batch if source is None else source
+    ranges = _key_ranges(source, key)
     if ranges is None:
-        bounds = batch.agg(F.min(key), F.max(key)).first()
+        bounds = source.agg(F.min(key), F.max(key)).first()
         ranges = [(bounds[0], bounds[1])]
     if not ranges or ranges[0][0] is None:
         return batch

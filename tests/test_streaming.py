@@ -153,6 +153,14 @@ def test_online_clusters_label_every_post_once(spark, staged, tmp_path):
     assert {r.feed_offset: r.cluster for r in pts.collect()} == want
 
 
+def test_small_batches_are_clustered_in_few_tasks(spark, staged, tmp_path):
+    _, folder = staged
+    vectors = spark.createDataFrame([("marathon", [1.0] * 50)], "word string, vector array<float>")
+    S.cluster_handler(vectors, str(tmp_path / "km"))(spark.read.parquet(folder), 0)
+    # A handful of posts needs one task, not one for every shuffle partition.
+    assert len(list((tmp_path / "km/clustered/batch_id=0").glob("*.parquet"))) == 1
+
+
 def test_kmeans_update_matches_mllib(spark):
     from pyspark.mllib.clustering import StreamingKMeansModel
 
@@ -196,6 +204,15 @@ def test_unseen_drops_exactly_the_keys_written_before(spark, tmp_path, monkeypat
     assert sinks.unseen(batch, str(tmp_path / "none"), "feed_offset", 3).count() == 8
 
 
+def test_seen_keys_are_searched_without_computing_the_batch(spark, tmp_path):
+    from tessera.streaming import sinks
+
+    keys = spark.createDataFrame([(1,), (2,)], "feed_offset bigint")
+    sinks.write_batch(keys.where("feed_offset = 1"), str(tmp_path), 0)
+    costly = keys.withColumn("feed_offset", F.coalesce(F.raise_error(F.lit("computed")).cast("bigint"), "feed_offset"))
+    assert sinks.unseen(costly, str(tmp_path), "feed_offset", 1, keys).columns == ["feed_offset"]
+
+
 def test_latest_arrival_reads_the_previous_batch_or_falls_back(spark, tmp_path):
     from tessera.streaming import sinks
 

@@ -65,6 +65,11 @@ def usable_vectors(word_vectors: DataFrame, width: int = VECTOR_WIDTH, finite: b
     return word_vectors.where(ok)
 
 
+def element_sums(column: str, width: int) -> Column:
+    """Aggregate: the element-wise sum of an array column of ``width`` elements."""
+    return F.expr(f"array({', '.join(f'sum({column}[{i}])' for i in range(width))})")
+
+
 def text_vectors(posts: DataFrame, word_vectors: DataFrame, width: int = VECTOR_WIDTH,
                  key: str = "feed_offset", tokens_col: str = "tokens") -> DataFrame:
     """``(key, n_known, vector)``: mean vector of each post's known tokens.
@@ -72,15 +77,15 @@ def text_vectors(posts: DataFrame, word_vectors: DataFrame, width: int = VECTOR_
     Every occurrence counts; no known token gives ``width`` zeros. Vectors are
     summed element-wise with ``width`` plain ``sum`` aggregates, which run as a
     code-generated hash aggregate with map-side partial sums (one partial row
-    per post and task). Posts without tokens stay in the join, so none has to
+    per post and task). They are one SQL expression, as a stream builds this
+    plan for every batch. Posts without tokens stay in the join, so none has to
     be restored afterwards.
     """
     vecs = usable_vectors(word_vectors, width).select(F.col("word").alias("_tok"), "vector")
-    sums = [F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(width)]
     tokens = posts.select(key, F.explode_outer(tokens_col).alias("_tok"))
-    agg = tokens.join(vecs, "_tok", "left").groupBy(key).agg(F.count("vector").alias("n_known"), *sums)
+    agg = tokens.join(vecs, "_tok", "left").groupBy(key).agg(F.count("vector").alias("n_known"), element_sums("vector", width).alias("_sums"))
     n = F.col("n_known")
-    mean = F.array(*[F.when(n > 0, F.col(f"_s{i}") / n).otherwise(F.lit(0.0)) for i in range(width)])
+    mean = F.when(n > 0, F.transform("_sums", lambda total: total / n)).otherwise(F.array_repeat(F.lit(0.0), width))
     return agg.select(key, n.cast("int").alias("n_known"), mean.alias("vector"))
 
 

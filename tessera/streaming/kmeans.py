@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.posts import nearest_centre
+from tessera.operators.posts import element_sums, nearest_centre
 from tessera.streaming.sinks import batch_folder, read_batches, write_batch
 
 DYING = 1e-8
@@ -41,11 +41,11 @@ def load_state(spark: SparkSession, state_root: str, batch_id: int, k: int, dim:
     """
     if batch_id > 0:
         try:
-            rows = spark.read.parquet(batch_folder(state_root, batch_id - 1)).orderBy("cluster").collect()
+            rows = spark.read.schema(STATE_SCHEMA).parquet(batch_folder(state_root, batch_id - 1)).collect()
         except AnalysisException:
             rows = []
         if rows:
-            return [(r["cluster"], r["weight"], list(r["centre"])) for r in rows]
+            return sorted((r["cluster"], r["weight"], list(r["centre"])) for r in rows)
     earlier = read_batches(spark, state_root, before=batch_id)
     if earlier is not None:
         last = earlier.agg(F.max("batch_id")).first()[0]
@@ -59,9 +59,8 @@ def batch_statistics(points: DataFrame, centres: list[list[float]], features_col
     """Per cluster: number of points nearest to it and their vector sum (aggregated on Spark)."""
     dim = len(centres[0])
     assigned = points.select(nearest_centre(F.col(features_col), centres)["cluster"].alias("c"), F.col(features_col).alias("f"))
-    sums = [F.sum(F.col("f")[i]).alias(f"s{i}") for i in range(dim)]
-    rows = assigned.groupBy("c").agg(F.count(F.lit(1)).alias("m"), *sums).collect()
-    return {r["c"]: (r["m"], np.array([r[f"s{i}"] for i in range(dim)], dtype=float)) for r in rows}
+    rows = assigned.groupBy("c").agg(F.count(F.lit(1)).alias("m"), element_sums("f", dim).alias("s")).collect()
+    return {r["c"]: (r["m"], np.array(r["s"], dtype=float)) for r in rows}
 
 
 def update(state: list[tuple[int, float, list[float]]], stats: dict[int, tuple[int, np.ndarray]], decay: float,
@@ -100,5 +99,5 @@ def train_batch(points: DataFrame, state_root: str, batch_id: int, k: int = 3, d
     else:
         state = load_state(spark, state_root, batch_id, k, dim, seed)
         state = update(state, batch_statistics(points, [c for _, _, c in state], features_col), decay, seed + batch_id)
-    write_batch(spark.createDataFrame(state, STATE_SCHEMA), state_root, batch_id)
+    write_batch(spark.createDataFrame(state, STATE_SCHEMA).coalesce(1), state_root, batch_id)
     return state

@@ -78,12 +78,16 @@ def read_posts_table(spark: SparkSession, table_root: str) -> DataFrame:
 # ---------------------------------------------------------------- sentiment
 
 
-def label_posts(posts: DataFrame, lexicon: DataFrame, rules: list[tuple[str, str]], default: str = DEFAULT_TAG) -> DataFrame:
-    """``(feed_offset, message, sentiment, hashTag)`` for posts with text."""
+def with_labels(posts: DataFrame, lexicon: DataFrame, rules: list[tuple[str, str]], default: str = DEFAULT_TAG) -> DataFrame:
+    """Posts with text, and their ``message``, ``sentiment`` and ``hashTag``."""
     msgs = posts.where(F.col("text").isNotNull()).withColumn("message", strip_non_ascii(F.col("text")))
     scored = O.with_sentiment(msgs, lexicon, text_col="message")
-    tagged = O.with_topic(scored, rules, default, text_col="message", out="hashTag")
-    return tagged.select("feed_offset", "message", "sentiment", "hashTag")
+    return O.with_topic(scored, rules, default, text_col="message", out="hashTag")
+
+
+def label_posts(posts: DataFrame, lexicon: DataFrame, rules: list[tuple[str, str]], default: str = DEFAULT_TAG) -> DataFrame:
+    """``(feed_offset, message, sentiment, hashTag)`` for posts with text."""
+    return with_labels(posts, lexicon, rules, default).select("feed_offset", "message", "sentiment", "hashTag")
 
 
 def index_documents(labelled: DataFrame) -> DataFrame:
@@ -162,7 +166,8 @@ def window_handler(lexicon: DataFrame, rules: list[tuple[str, str]], root: str,
     """Per-window counts by topic and sentiment in event time.
 
     A post counts when it arrived at most ``lateness`` after its creation.
-    Each batch writes count increments for its new posts (``deltas``) and its
+    Each batch writes its new posts (``keys``), from which it goes on, their
+    count increments (``deltas``) and its
     latest arrival time (``progress``); a window is final once the latest
     arrival passes its end plus the lateness (arrival order guarantees no
     later post can still count for it), and is then written once to
@@ -175,14 +180,11 @@ def window_handler(lexicon: DataFrame, rules: list[tuple[str, str]], root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         posts, _ = _first_delivery_posts(batch)
-        fresh = unseen(posts, keys_root, "feed_offset", batch_id)
-        write_batch(fresh.select("feed_offset"), keys_root, batch_id, "feed_offset")
-        fresh = spark.read.parquet(f"{keys_root}/batch_id={batch_id}").join(posts, "feed_offset")
-        labelled = label_posts(fresh, lexicon, rules).join(
-            fresh.select("feed_offset", "received_at", created_time(F.col("created_at")).alias("created_ts")), "feed_offset")
-        on_time = labelled.where(
+        dated = posts.select("feed_offset", "received_at", "text", created_time(F.col("created_at")).alias("created_ts"))
+        fresh = keep_batch(unseen(dated, keys_root, "feed_offset", batch_id, batch), keys_root, batch_id, "feed_offset")
+        on_time = with_labels(fresh.where(
             F.col("created_ts").isNotNull()
-            & (F.unix_micros("received_at") - F.unix_micros("created_ts") <= lateness_seconds * 1_000_000))
+            & (F.unix_micros("received_at") - F.unix_micros("created_ts") <= lateness_seconds * 1_000_000)), lexicon, rules)
         start_ts = F.timestamp_seconds(F.floor(F.unix_seconds("created_ts") / window_seconds) * window_seconds)
         deltas = on_time.groupBy(start_ts.alias("window_start"), "hashTag", "sentiment").agg(F.count(F.lit(1)).alias("n"))
         write_batch(deltas, deltas_root, batch_id)

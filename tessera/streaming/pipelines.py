@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.text import ENGLISH_STOP_WORDS, strip_non_ascii
 from tessera.functions.topics import DEFAULT_TAG
 from tessera.operators import posts as O
+from tessera.session import cut_lineage
 from tessera.sources.posts import created_time, split_feed
 from tessera.streaming import kmeans
 from tessera.streaming.sinks import (
@@ -324,7 +325,8 @@ def fit_text_model(labelled: DataFrame, text_col: str = "text", label_col: str =
         StringIndexer(inputCol=label_col, outputCol="_label"),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred", maxIter=50),
     ]
-    known = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    # Several stages learn from the same rows, which are computed once.
+    known = cut_lineage(labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(text_col, label_col))
     *words, indexer, classifier = Pipeline(stages=stages).fit(known).stages
     return PipelineModel(stages=[*words, classifier, IndexToString(inputCol="_pred", outputCol="prediction", labels=indexer.labels)])
 
